@@ -231,6 +231,11 @@ def fact_flights(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
     return out.select(*FACT_COLUMNS)
 
 
+MART_COLUMNS = [
+    "date_key", "carrier_name", "origin_airport_name", "origin_snowfall", "total_flights",
+    "total_delayed_departures", "avg_dep_delay_minutes", "total_cancelled", "total_diverted",
+]
+
 CAUSES = [
     ("carrier", "carrier_delay_min"), ("weather", "weather_delay_min"), ("nas", "nas_delay_min"),
     ("security", "security_delay_min"), ("late_aircraft", "late_aircraft_delay_min"),
@@ -286,7 +291,7 @@ def mart_delay_analysis(fact: DataFrame, carriers: DataFrame, airports_dim: Data
     j = j.withColumn("origin_snowfall", F.coalesce(F.col("snowfall_cm"), F.lit(0.0)))
     return j.groupBy(
         F.col("flight_date").alias("date_key"), "carrier_name", "origin_airport_name", "origin_snowfall"
-    ).agg(*_final_measures(False))
+    ).agg(*_final_measures(False)).select(*MART_COLUMNS)
 
 
 def mart_delay_wide(

@@ -63,13 +63,17 @@ def build_warehouse(spark: SparkSession, inputs: WarehouseInputs, store: TableSt
     tables["stg_flights"] = store_staged(store, wh.dedup_flights(inputs.flights))
     tables.update(build_dimensions(spark, store, inputs, tables["stg_flights"]))
     tables["fact_flights"] = store_fact(store, wh.fact_flights(tables["stg_flights"], tables["dim_airport"]))
-    tables["mart_delay_analysis"] = store.replace(
-        "mart_delay_analysis",
-        wh.mart_delay_analysis(tables["fact_flights"], tables["dim_carrier"], tables["dim_airport"], tables["dim_weather"]),
+    tables["mart_delay_analysis"] = store_mart(
+        store, wh.mart_delay_analysis(tables["fact_flights"], tables["dim_carrier"], tables["dim_airport"], tables["dim_weather"]),
     )
     return tables
 
 
+def store_mart(store: TableStore, mart: DataFrame) -> DataFrame:
+    """The mart is stored by date so that a refresh can replace single days."""
+    return store.replace("mart_delay_analysis", mart, partition_by=["date_key"])
+
+
 def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     rows = [(name, tables[name].count()) for name in WAREHOUSE_TABLES if name in tables]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
@@ -92,7 +96,7 @@ def stored_warehouse(spark: SparkSession, folder: str) -> TableStore:
 
 def read_tables(store: TableStore) -> dict[str, DataFrame]:
     """The stored warehouse tables, partitioned ones back in their column order."""
-    from flightmart.operators.warehouse import FACT_COLUMNS
+    from flightmart.operators.warehouse import FACT_COLUMNS, MART_COLUMNS
     from flightmart.schemas import FLIGHT_COLUMNS
 
     cached = _READ.get(store.root)
@@ -100,7 +104,7 @@ def read_tables(store: TableStore) -> dict[str, DataFrame]:
         return dict(cached)
     out = {}
     for name in WAREHOUSE_TABLES:
-        cols = FACT_COLUMNS if name == "fact_flights" else FLIGHT_COLUMNS if name == "stg_flights" else None
+        cols = {"fact_flights": FACT_COLUMNS, "stg_flights": FLIGHT_COLUMNS, "mart_delay_analysis": MART_COLUMNS}.get(name)
         out[name] = store.read(name, cols)
     _READ[store.root] = out
     return dict(out)

@@ -132,7 +132,9 @@ class TableStore:
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
                              cluster_by: list[str] | None = None) -> DataFrame:
         """Replace only the partitions present in ``df`` within the newest version."""
-        path = self.current_path(name) or self._next_path(name)
+        path = self.current_path(name)
+        if path is None:
+            return self.replace(name, df, partition_by, cluster_by)
         w = self._writer(df, partition_by, cluster_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         w.parquet(path)
         return self.spark.read.parquet(path).select(*df.columns)

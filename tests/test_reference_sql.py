@@ -1,0 +1,36 @@
+"""Every query that has reference SQL returns the same rows as DuckDB over the same tables."""
+
+import duckdb
+import pytest
+
+from flightmart import reference_sql
+from flightmart.plans import jobs, loading, pipelines
+from tests.compare import assert_same_rows
+
+TABLES = ["flight_records", "weather_daily", "airport_catalog", "runway_catalog", "alt_airports",
+          "airline_catalog", "route_lines"]
+
+JOBS = {}
+for mod in (jobs, loading, pipelines):
+    for name in reference_sql.all_queries():
+        if hasattr(mod, name):
+            JOBS[name] = getattr(mod, name)
+
+
+def duck(folder):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql.all_queries()))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_matches_reference(spark, name, scale):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    con = duck(folder)
+    expected = con.execute(reference_sql.all_queries()[name]).fetchall()
+    got = JOBS[name](spark, folder)
+    assert_same_rows([tuple(r) for r in got.collect()], expected)
