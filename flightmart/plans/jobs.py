@@ -346,3 +346,22 @@ def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return qa.quality_report(_tables(spark, folder))
+
+
+# --- table inspection ---------------------------------------------------------
+
+def table_census(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Row count of each named landed table; a missing table is reported and skipped."""
+    from flightmart.sources.landed import LANDED_TABLES, read_table, table_path
+    from flightmart.storage import path_exists
+
+    wanted = names or LANDED_TABLES
+    tables = {n: (read_table(spark, folder, n) if path_exists(spark, table_path(folder, n)) else None) for n in wanted}
+    return pf.table_census(spark, tables)
+
+
+def table_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Two rows of each landed table, the first eight columns as JSON."""
+    from flightmart.sources.landed import LANDED_TABLES, read_table
+
+    return pf.table_sample({n: read_table(spark, folder, n) for n in LANDED_TABLES})

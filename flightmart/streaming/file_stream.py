@@ -2,7 +2,7 @@
 
 The landing folder receives Parquet files of CSV lines (file_name, line_no,
 line), each holding whole CSV files. A stream reads them in arrival order,
-one landed file per micro-batch, and ``foreachBatch`` conforms the batch,
+a few landed files per micro-batch, and ``foreachBatch`` conforms the batch,
 stores it under its batch id and rebuilds the dates it touches. The stream
 keeps no aggregation state: its state is the stored staged table, so a late,
 more complete row wins exactly as in a full build. The checkpoint records
@@ -25,7 +25,7 @@ LINES_SCHEMA = T.StructType([
 ])
 
 
-def flight_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def flight_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     return (
         spark.readStream.schema(LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -33,7 +33,7 @@ def flight_file_stream(spark: SparkSession, landing: str, files_per_batch: int =
     )
 
 
-def run_streaming_refresh(refresher: Refresher, landing: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def run_streaming_refresh(refresher: Refresher, landing: str, checkpoint: str, files_per_batch: int = 8) -> None:
     """Process every landed file not yet in the checkpoint, then stop."""
     spark = refresher.spark
 
