@@ -97,6 +97,7 @@ def holiday_calendar(years: DataFrame) -> DataFrame:
         F.when(dow == 6, F.date_sub("date", 1)).otherwise(F.date_add("date", 1)).alias("date"),
     )
     every = dated.select(F.col("name").alias("holiday_name"), "date").unionByName(observed)
+    # One row per distinct year: bounded by the calendar span of the data.
     inside = every.join(F.broadcast(wanted), F.year("date") == F.col("wanted_year"), "left_semi")
     return inside.select("date", "holiday_name")
 
@@ -104,6 +105,7 @@ def holiday_calendar(years: DataFrame) -> DataFrame:
 def dim_date_with_holidays(calendar: DataFrame, holidays: DataFrame) -> DataFrame:
     """The calendar with ``is_holiday`` and ``holiday_name`` taken from a holiday table."""
     h = holidays.select(F.col("date").alias("h_date"), F.col("holiday_name").alias("h_name"))
+    # At most 22 holiday rows per calendar year.
     joined = calendar.join(F.broadcast(h), calendar.date_key == h.h_date, "left")
     return joined.select(
         *[c for c in calendar.columns if c not in ("is_holiday", "holiday_name")],

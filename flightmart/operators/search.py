@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.exprs import (
+    bounded_broadcast,
     carrier_full_name,
     hhmm_text,
     lookup,
@@ -199,7 +200,7 @@ def display_columns(carrier_name: Column) -> list[Column]:
 
 
 def flight_display(staged: DataFrame, carriers: DataFrame) -> DataFrame:
-    c = F.broadcast(carrier_names(carriers).withColumnRenamed("carrier_key", "Reporting_Airline"))
+    c = bounded_broadcast(carrier_names(carriers).withColumnRenamed("carrier_key", "Reporting_Airline"))
     j = staged.join(c, "Reporting_Airline", "left")
     return j.select(*FLIGHT_KEY, *display_columns(F.col("dim_name")))
 

@@ -299,6 +299,7 @@ def mart_delay_wide(
 ) -> DataFrame:
     """The dashboard mart: keys, month, holiday flag, weather and delay-cause minute sums."""
     j = _star(_partial_groups(fact, True), carriers, airports_dim, weather_dim)
+    # At most 22 holiday rows per calendar year.
     h = F.broadcast(holidays.select(F.col("date").alias("h_date")).distinct())
     j = j.join(h, j.flight_date == h.h_date, "left")
     grouped = j.groupBy(

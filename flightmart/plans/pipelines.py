@@ -116,6 +116,7 @@ def flight_search_page(spark: SparkSession, folder: str, date: dt.date | None =
     )
     # At most fifty rows: the window counts the returned page.
     shown = shown.withColumn("returned", F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))).withColumn("one", F.lit(1))
+    # ``total`` is a single-row global aggregate.
     j = shown.join(F.broadcast(total), "one", "left")
     found = F.when(F.coalesce(F.col("total"), F.lit(0)) == 0, F.col("returned")).otherwise(F.col("total"))
     return j.select(
