@@ -29,7 +29,9 @@ def punctuality_from_staging(spark: SparkSession, folder: str) -> DataFrame:
     land = Landed(spark, folder)
     staged = wh.dedup_flights(land.flight_records)
     airports = wh.dim_airport(land.airport_catalog, land.alt_airports, land.runway_catalog)
-    carriers = wh.dim_carrier(staged, land.airline_catalog)
+    # The carrier code is part of the dedup key, so raw rows hold exactly the staged carriers;
+    # reading them from the raw rows keeps the plan to a single dedup.
+    carriers = wh.dim_carrier(land.flight_records, land.airline_catalog)
     weather = wh.dim_weather(land.weather_daily)
     fact = wh.fact_flights(staged, airports)
     mart = wh.mart_delay_analysis(fact, carriers, airports, weather)
