@@ -217,7 +217,7 @@ def route_weather(
 
     A missing end is taken from the first search hit for the same filters.
     The roles are built as a two-row frame of (role, code) and joined to the
-    weather dimension, so nothing passes through the driver.
+    weather dimension, so no flight rows pass through Spark's driver.
     """
     f = SearchFilter(date=date, origin=origin, dest=dest)
     first = flight_search(staged, carriers, airports_dim, f, 0, 1).select(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the main queries return.
+"""Oracle SQL (DuckDB dialect) stating what the main queries return.
 
 Each query is written independently of the Spark code, as plain SQL over the
 landed tables registered as views under their own names. Tests run both and
@@ -294,7 +294,7 @@ FROM (SELECT line_no, string_split(line, ',') AS f FROM route_lines) WHERE len(f
 
 
 def all_queries() -> dict[str, str]:
-    """Reference SQL for each query it states, by query name."""
+    """Oracle SQL for each query it states, by query name."""
     return {
         "dedup_flights": with_chain(f"SELECT {_STAGED_LIST} FROM staged", "staged"),
         "runway_summary": RUNWAY_SUMMARY,

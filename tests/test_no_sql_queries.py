@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions on small inputs."""
+"""Queries without oracle SQL, checked against brute-force versions on small inputs."""
 
 import math
 import os

@@ -1,9 +1,9 @@
-"""Every query that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query that has oracle SQL returns the same rows as DuckDB over the same tables."""
 
 import duckdb
 import pytest
 
-from flightmart import reference_sql
+from flightmart import oracle_sql
 from flightmart.plans import jobs, loading, pipelines
 from tests.compare import assert_same_rows
 
@@ -12,7 +12,7 @@ TABLES = ["flight_records", "weather_daily", "airport_catalog", "runway_catalog"
 
 JOBS = {}
 for mod in (jobs, loading, pipelines):
-    for name in reference_sql.all_queries():
+    for name in oracle_sql.all_queries():
         if hasattr(mod, name):
             JOBS[name] = getattr(mod, name)
 
@@ -24,13 +24,13 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.all_queries()))
+@pytest.mark.parametrize("name", sorted(oracle_sql.all_queries()))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_query_matches_reference(spark, name, scale):
+def test_query_matches_oracle(spark, name, scale):
     import os
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     con = duck(folder)
-    expected = con.execute(reference_sql.all_queries()[name]).fetchall()
+    expected = con.execute(oracle_sql.all_queries()[name]).fetchall()
     got = JOBS[name](spark, folder)
     assert_same_rows([tuple(r) for r in got.collect()], expected)
