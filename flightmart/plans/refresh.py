@@ -82,13 +82,20 @@ class Refresher:
         s = self.store
         t = self._fresh_tables()
         # Staged flights for the touched dates (the dedup key holds the date).
+        raw_t = self.raw_flights().where(self._on_dates("FlightDate", f_dates))
         if f_dates:
-            raw_t = self.raw_flights().where(self._on_dates("FlightDate", f_dates))
             s.overwrite_partitions("stg_flights", wh.dedup_flights(raw_t), ["FlightDate"])
         staged = s.read("stg_flights", FLIGHT_COLUMNS)
         # Dimensions derived from staged data, rebuilt from the columns they need.
-        s.replace("dim_date", calendar.dim_date(calendar.flight_years(staged.select("FlightDate"))))
-        s.replace("dim_carrier", wh.dim_carrier(staged.select("Reporting_Airline"), self.inputs.airlines))
+        # Years and carrier codes can only be added by the new rows (both are parts of the
+        # dedup key), so those two dimensions are rebuilt only when something new arrived.
+        known_years = {r[0] for r in t["dim_date"].select("year").distinct().collect()}
+        if any(d is not None and d.year not in known_years for d in f_dates):
+            s.replace("dim_date", calendar.dim_date(calendar.flight_years(staged.select("FlightDate"))))
+        if f_dates:
+            codes = raw_t.select(F.col("Reporting_Airline").alias("carrier_key")).distinct()
+            if codes.join(t["dim_carrier"].select("carrier_key"), "carrier_key", "left_anti").limit(1).count():
+                s.replace("dim_carrier", wh.dim_carrier(staged.select("Reporting_Airline"), self.inputs.airlines))
         s.replace("dim_aircraft", wh.dim_aircraft(staged.select("Tail_Number", "Reporting_Airline")))
         if w_dates:
             s.replace("dim_weather", wh.dim_weather(self.raw_weather()))
