@@ -24,11 +24,13 @@ def _named(items: DataFrame, keys: list[str]) -> DataFrame:
     """``items`` with column ``name``: one integer per value of ``keys`` that repeats, else null.
 
     The repeated values are counted with a map-side combine, so a value that a
-    third of the rows share is one row per task before the shuffle.
+    third of the rows share is one row per task before the shuffle. Each part
+    is then sorted and numbered on its own: a sort across parts would sample
+    whole blocks to the driver.
     """
     names = (
         items.groupBy(*keys).count().where("count > 1").drop("count")
-        .orderBy(*keys)
+        .sortWithinPartitions(*keys)
         .select(*keys, F.monotonically_increasing_id().alias("name"))
     )
     return items.join(stored(names, "block-names"), keys, "left")
