@@ -34,6 +34,7 @@ from flightmart.llm.tables import stored
 WARC, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PACKAGE_BYTES = 256 << 20
 RUN_BYTES = 4 << 20
+TASK_RUNS = 4
 PAGE = "urn:x-page:"
 UNCHANGED = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -170,9 +171,11 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     })
                 yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
+    # A run is a short row but much to read, so tasks are dealt by the number of runs and not by the size of rows.
+    runs = stored(packages.select("path").repartition(max(1, packages.count()), "path")
+                  .mapInArrow(located, "path string, start bigint, lengths array<bigint>"), "package-runs")
     return (
-        packages.select("path").mapInArrow(located, "path string, start bigint, lengths array<bigint>")
-        .repartition("path", "start")
+        runs.repartition(-(-runs.count() // TASK_RUNS) or 1, "path", "start")
         .mapInArrow(fetched, "page_id bigint, url string, record_type string, refers_to bigint, "
                              "payload_bytes bigint, payload_digest string, payload binary")
     )
