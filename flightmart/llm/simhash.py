@@ -101,7 +101,9 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, crowded: int = CROWDED
     number = lambda masks: F.array(*[F.lit(_signed(m)) for m in masks])
     kept = lambda masks: F.transform(number(masks), lambda m: F.struct(
         m.alias("mask"), F.col("fingerprint").bitwiseAND(m).alias("key")))
-    first = distinct.select("fingerprint", F.inline(kept(tables)))
+    # Fingerprints are short rows that become many, so their number of parts is set and not left to their size.
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = distinct.repartition(parts, "fingerprint").select("fingerprint", F.inline(kept(tables)))
     full = stored(first.groupBy("mask", "key").count().where(F.col("count") > crowded).drop("count"), "crowded")
     second = first.join(full, ["mask", "key"], "left_semi")
     by_mask = F.create_map(*[x for mask, masks in zip(tables, finer) for x in (F.lit(_signed(mask)), number(masks))])
