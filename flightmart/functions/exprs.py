@@ -94,12 +94,3 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     """Number the rows of a small, bounded result in ``order`` from 1."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Above the bound the frame is returned as is and the planner falls back
-    to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions.exprs import bounded_broadcast, round_half_away, top_k
+from flightmart.functions.exprs import round_half_away, top_k
 from flightmart.operators.calendar import iso_weekday
 from flightmart.operators.warehouse import CAUSES, DELAY_THRESHOLD_MIN
 
@@ -220,7 +220,7 @@ def tracker_details(
         f = f.where(F.col("origin_airport_key") == F.lit(airport))
     c = carriers.select(F.col("carrier_key").alias("c_key"), "carrier_name")
     a = airports_dim.select(F.col("airport_key").alias("a_key"), "elevation_ft")
-    j = f.join(bounded_broadcast(c), f.carrier_key == c.c_key).join(bounded_broadcast(a), F.col("origin_airport_key") == a.a_key)
+    j = f.join(c, f.carrier_key == c.c_key).join(a, F.col("origin_airport_key") == a.a_key)
     cols = ["flight_date", "carrier_name", "flight_number", "origin_airport_key", "dest_airport_key", "tail_number_sha256"]
     order = [F.col(x).asc_nulls_last() for x in cols] + [F.col(x).asc_nulls_last() for x in ("dep_delay_min", "arr_delay_min", "elevation_ft")]
     ranked = top_k(j.select(*cols, "dep_delay_min", "arr_delay_min", "elevation_ft"), k, order, "position")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.exprs import bounded_broadcast
 
 CHECK_SCHEMA = "check_name string, table_name string, errors bigint, passed boolean"
 
@@ -63,7 +62,7 @@ def _fact_row_checks(tables: dict[str, DataFrame]) -> DataFrame:
     j = fact.select("flight_key", "distance_miles", *[c for _, c, _, _ in FOREIGN_KEYS])
     for check, child, parent, pkey in FOREIGN_KEYS:
         keys = tables[parent].select(F.col(pkey).alias(f"{check}_key")).distinct().withColumn(f"{check}_hit", F.lit(True))
-        j = j.join(bounded_broadcast(keys), F.col(child) == F.col(f"{check}_key"), "left")
+        j = j.join(keys, F.col(child) == F.col(f"{check}_key"), "left")
     aggs = [
         F.count_if(F.col(child).isNotNull() & F.col(f"{check}_hit").isNull()).alias(check)
         for check, child, _, _ in FOREIGN_KEYS
@@ -109,7 +108,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return check_primary_keys(tables).unionByName(_unpivot_checks(_fact_row_checks(tables), ROW_CHECKS))
 
 
-def verdict(report: DataFrame) -> bool:
-    """True exactly when every check in ``report`` passed."""
-    row = report.agg(F.coalesce(F.bool_and("passed"), F.lit(True)).alias("ok")).first()
-    return bool(row["ok"])
+def verdict(report: DataFrame) -> DataFrame:
+    """One row: whether every check in ``report`` passed, and how many did not."""
+    return report.agg(
+        F.coalesce(F.bool_and("passed"), F.lit(True)).alias("passed"), F.count_if(~F.col("passed")).alias("failed_checks"))

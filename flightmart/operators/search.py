@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.exprs import (
-    bounded_broadcast,
     carrier_full_name,
     hhmm_text,
     lookup,
@@ -200,7 +199,7 @@ def display_columns(carrier_name: Column) -> list[Column]:
 
 
 def flight_display(staged: DataFrame, carriers: DataFrame) -> DataFrame:
-    c = bounded_broadcast(carrier_names(carriers).withColumnRenamed("carrier_key", "Reporting_Airline"))
+    c = carrier_names(carriers).withColumnRenamed("carrier_key", "Reporting_Airline")
     j = staged.join(c, "Reporting_Airline", "left")
     return j.select(*FLIGHT_KEY, *display_columns(F.col("dim_name")))
 
@@ -212,6 +211,7 @@ def _fmt1(c: Column, unit: str) -> Column:
 def route_weather(
     staged: DataFrame, carriers: DataFrame, airports_dim: DataFrame, weather_dim: DataFrame,
     date: dt.date = DEFAULT_SEARCH_DATE, origin: str | None = None, dest: str | None = None,
+    now_hhmm: int = 1200,
 ) -> DataFrame:
     """Weather at both ends of a route on one date, formatted for display.
 
@@ -220,7 +220,7 @@ def route_weather(
     weather dimension, so no flight rows pass through Spark's driver.
     """
     f = SearchFilter(date=date, origin=origin, dest=dest)
-    first = flight_search(staged, carriers, airports_dim, f, 0, 1).select(
+    first = flight_search(staged, carriers, airports_dim, f, now_hhmm, 1).select(
         F.col("Origin").alias("hit_origin"), F.col("Dest").alias("hit_dest")
     )
     o, d = _norm(origin), _norm(dest)

@@ -1,7 +1,7 @@
 """Warehouse builders: staged-flight dedup, six dimensions, the fact and two marts.
 
-Each builder is a function of DataFrames. Joins against bounded dimensions
-are broadcast after a size check; the marts aggregate the fact to one row
+Each builder is a function of DataFrames. How to join a dimension is left to
+Spark, which knows its size; the marts aggregate the fact to one row
 per (day, carrier, origin) before touching any dimension, so the shuffles
 after the first carry groups, not flights.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.exprs import (
     ascending_nulls_last,
-    bounded_broadcast,
     iso_date,
     keep_first_per_key,
     present,
@@ -192,11 +191,12 @@ def airport_keys(airports_dim: DataFrame) -> DataFrame:
 def fact_flights(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
     """Flights between known airports, one row per flight key, with surrogate keys.
 
-    A NULL key part makes the flight key NULL and all such rows collapse to
-    one. Ties prefer a row with ``DepDelay``, then the first row over the
-    staged columns ascending with NULLs last.
+    ``staged`` holds each natural flight key once, so complete flight keys are
+    unique as they are. A NULL key part makes the flight key NULL and all such
+    rows collapse to one: the first that has ``DepDelay``, over the staged
+    columns ascending with NULLs last. Only those rows are compared.
     """
-    keys = bounded_broadcast(airport_keys(airports_dim))
+    keys = airport_keys(airports_dim)
     s = staged.select(*STAGED_COLUMNS)
     s = s.join(keys.withColumnRenamed("airport_key", "Origin"), "Origin", "left_semi")
     s = s.join(keys.withColumnRenamed("airport_key", "Dest"), "Dest", "left_semi")
@@ -207,7 +207,8 @@ def fact_flights(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
     )
     keyed = s.withColumn("flight_key", flight_key)
     order = [F.col("DepDelay").isNull().asc()] + ascending_nulls_last(STAGED_COLUMNS)
-    best = keep_first_per_key(keyed, ["flight_key"], order)
+    best = keyed.where("flight_key is not null").unionByName(
+        keep_first_per_key(keyed.where("flight_key is null"), ["flight_key"], order))
     tail = strip_ws("Tail_Number")
     code = F.col("CancellationCode")
     out = best.select(
@@ -259,8 +260,8 @@ def _partial_groups(fact: DataFrame, with_causes: bool) -> DataFrame:
 
 
 def _star(partial: DataFrame, carriers: DataFrame, airports_dim: DataFrame, weather_dim: DataFrame) -> DataFrame:
-    c = bounded_broadcast(carriers.select(F.col("carrier_key").alias("c_key"), "carrier_name"))
-    a = bounded_broadcast(airports_dim.select(F.col("airport_key").alias("a_key"), F.col("airport_name").alias("origin_airport_name")))
+    c = carriers.select(F.col("carrier_key").alias("c_key"), "carrier_name")
+    a = airports_dim.select(F.col("airport_key").alias("a_key"), F.col("airport_name").alias("origin_airport_name"))
     w = weather_dim.select(F.col("weather_key").alias("w_key"), "snowfall_cm", "precipitation_mm")
     j = partial.join(c, partial.carrier_key == c.c_key, "inner")
     j = j.join(a, j.origin_airport_key == a.a_key, "inner")

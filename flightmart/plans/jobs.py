@@ -223,13 +223,22 @@ def month_options(spark: SparkSession, folder: str) -> DataFrame:
     return se.month_options(_staged(spark, folder))
 
 
-def connected_destinations(spark: SparkSession, folder: str, origin: str = "ATL") -> DataFrame:
+def _origin(staged: DataFrame, origin: str | None) -> str | None:
+    """The given origin, or the one with the most flights."""
+    if origin is not None:
+        return origin
+    busiest = staged.groupBy("Origin").count().orderBy(F.desc("count"), "Origin").first()
+    return busiest and busiest["Origin"]
+
+
+def connected_destinations(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
     t = _tables(spark, folder)
-    return se.connected_destinations(t["stg_flights"], t["dim_airport"], origin)
+    return se.connected_destinations(t["stg_flights"], t["dim_airport"], _origin(t["stg_flights"], origin))
 
 
-def connected_airlines(spark: SparkSession, folder: str, origin: str = "ATL") -> DataFrame:
-    return se.connected_airlines(_staged(spark, folder), origin)
+def connected_airlines(spark: SparkSession, folder: str, origin: str | None = None) -> DataFrame:
+    staged = _staged(spark, folder)
+    return se.connected_airlines(staged, _origin(staged, origin))
 
 
 def search_count(spark: SparkSession, folder: str, date: dt.date | None = se.DEFAULT_SEARCH_DATE,
@@ -255,9 +264,10 @@ def flight_display(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_weather(spark: SparkSession, folder: str, date: dt.date = se.DEFAULT_SEARCH_DATE,
-                  origin: str | None = None, dest: str | None = None) -> DataFrame:
+                  origin: str | None = None, dest: str | None = None, now_hhmm: int = 1200) -> DataFrame:
     t = _tables(spark, folder)
-    return se.route_weather(t["stg_flights"], t["dim_carrier"], t["dim_airport"], t["dim_weather"], date, origin, dest)
+    return se.route_weather(
+        t["stg_flights"], t["dim_carrier"], t["dim_airport"], t["dim_weather"], date, origin, dest, now_hhmm)
 
 
 # --- profiling over landed flight records -------------------------------------
@@ -345,7 +355,11 @@ def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return qa.quality_report(_tables(spark, folder))
+    """All audits of the warehouse; the report and its verdict are stored beside the warehouse's tables."""
+    store = stored_warehouse(spark, folder)
+    report = store.replace("quality_report", qa.quality_report(read_tables(store)))
+    store.replace("quality_verdict", qa.verdict(report))
+    return report
 
 
 # --- table inspection ---------------------------------------------------------

@@ -83,9 +83,10 @@ def api_daily_ingest(spark: SparkSession, folder: str, day: dt.date | None = Non
 def ingestion_timeline(spark: SparkSession, folder: str, since: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
     """Each logged run with that day's staged flight count, plus a scheduled row for unlogged flight days."""
     land = Landed(spark, folder)
-    files = ff.conform_flights(land.flight_files).select(*FLIGHT_COLUMNS)
-    staged = wh.dedup_flights(land.flight_records.select(*FLIGHT_COLUMNS).unionByName(files))
-    counts = staged.where(F.col("FlightDate") >= F.lit(since)).groupBy(
+    # Deduplication keeps one row per flight key, so distinct keys give its counts.
+    recent = lambda flights: flights.select(*FLIGHT_KEY).where(F.col("FlightDate") >= F.lit(since))
+    keys = recent(land.flight_records).unionByName(recent(ff.conform_flights(land.flight_files))).distinct()
+    counts = keys.groupBy(
         F.date_format("FlightDate", "yyyy-MM-dd").alias("fdate")
     ).agg(F.count(F.lit(1)).alias("flight_count"))
     log = land.run_log.select(F.col("log_date").alias("fdate"), "run_mode", F.col("log_timestamp").alias("ts"))
@@ -94,7 +95,7 @@ def ingestion_timeline(spark: SparkSession, folder: str, since: dt.date = dt.dat
     )
     unlogged = counts.join(log.select("fdate").distinct(), "fdate", "left_anti").select(
         "fdate", F.lit("Scheduled job (06:00:00)").alias("run_mode"), "flight_count",
-        F.to_timestamp(F.concat(F.col("fdate"), F.lit(" 06:00:00"))).alias("ts"),
+        F.to_timestamp(F.concat(F.col("fdate"), F.lit("T06:00:00Z"))).alias("ts"),
     )
     rows = logged.unionByName(unlogged)
     # One row per logged run or flight day: bounded by the calendar.

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import calendar, quality as qa, warehouse as wh
-from flightmart.plans.warehouse_build import FACT_CLUSTER, WarehouseInputs, build_warehouse
+from flightmart.plans.warehouse_build import FACT_CLUSTER, WarehouseInputs, read_tables
 from flightmart.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from flightmart.sources import api_json, flight_files as ff, sinks
 from flightmart.storage import TableStore
@@ -80,7 +80,7 @@ class Refresher:
 
     def rebuild(self, f_dates: list, w_dates: list) -> dict[str, DataFrame]:
         s = self.store
-        t = self._fresh_tables()
+        t = read_tables(self.store)
         # Staged flights for the touched dates (the dedup key holds the date).
         raw_t = self.raw_flights().where(self._on_dates("FlightDate", f_dates))
         if f_dates:
@@ -112,24 +112,26 @@ class Refresher:
             cand = staged.where(self._on_dates("FlightDate", fact_dates) & ~null_part).unionByName(null_rows)
             fact_new = wh.fact_flights(cand, airports).where(self._on_dates("flight_date", fact_dates))
             s.overwrite_partitions("fact_flights", fact_new, ["flight_date"], FACT_CLUSTER)
-        t = self._fresh_tables()
+        # Only the dates that the NULL-key row has left can have lost their last row.
+        left = [d for d in old_null if d not in new_null]
+        for d in left:
+            if wh.fact_flights(staged.where(self._on_dates("FlightDate", [d]) & ~null_part), airports).isEmpty():
+                s.clear_partition("fact_flights", "flight_date", d)
+        t = read_tables(self.store)
         mart_dates = list(dict.fromkeys(fact_dates + list(w_dates)))
         if mart_dates:
             fact_m = t["fact_flights"].where(self._on_dates("flight_date", mart_dates))
             mart_new = wh.mart_delay_analysis(fact_m, t["dim_carrier"], t["dim_airport"], t["dim_weather"])
             s.overwrite_partitions("mart_delay_analysis", mart_new, ["date_key"])
-        return self._fresh_tables()
-
-    def _fresh_tables(self) -> dict[str, DataFrame]:
-        from flightmart.operators.warehouse import FACT_COLUMNS, MART_COLUMNS
-        from flightmart.plans.warehouse_build import WAREHOUSE_TABLES
-
-        cols = {"fact_flights": FACT_COLUMNS, "stg_flights": FLIGHT_COLUMNS, "mart_delay_analysis": MART_COLUMNS}
-        return {n: self.store.read(n, cols.get(n)) for n in WAREHOUSE_TABLES}
+            for d in left:
+                if mart_new.where(self._on_dates("date_key", [d])).isEmpty():
+                    s.clear_partition("mart_delay_analysis", "date_key", d)
+        return read_tables(self.store)
 
     def audit(self, tables: dict[str, DataFrame]) -> bool:
+        """Run all checks, store their report and the verdict, and return the verdict."""
         report = self.store.replace("quality_report", qa.quality_report(tables))
-        return qa.verdict(report)
+        return self.store.replace("quality_verdict", qa.verdict(report)).first()["passed"]
 
     def log_run(self, run_log: DataFrame | None, clock: dt.datetime, mode: str) -> DataFrame:
         if run_log is not None and not self.store.exists("etl_execution_logs"):
@@ -137,11 +139,6 @@ class Refresher:
         return self.store.append("etl_execution_logs", sinks.run_log_row(self.spark, clock, mode))
 
 
-def start_from_full_build(spark: SparkSession, store: TableStore, inputs: WarehouseInputs) -> Refresher:
-    build_warehouse(spark, inputs, store)
-    return Refresher(spark, store, inputs)
-
-
 def day_files(lines: DataFrame, day: str) -> DataFrame:
     return ff.select_files(lines, ff.daily_pattern(day))
 
@@ -162,12 +159,15 @@ def daily_refresh(refresher: Refresher, lines: DataFrame, payloads: DataFrame, d
     """Load one day's flight files and weather, refresh the touched dates, audit and log the run.
 
     Returns the fact rows of the dates the day's records fall on, and the audit verdict.
+    A run that fails is logged too.
     """
-    flights = ff.conform_flights(day_files(lines, day.isoformat()))
-    weather = day_weather(payloads, day)
-    f_dates, w_dates = refresher.append(flights, weather, f"daily-{day.isoformat()}")
-    tables = refresher.rebuild(f_dates, w_dates)
-    ok = refresher.audit(tables)
-    refresher.log_run(run_log, clock or dt.datetime.now(dt.timezone.utc), "scheduled")
+    try:
+        flights = ff.conform_flights(day_files(lines, day.isoformat()))
+        weather = day_weather(payloads, day)
+        f_dates, w_dates = refresher.append(flights, weather, f"daily-{day.isoformat()}")
+        tables = refresher.rebuild(f_dates, w_dates)
+        ok = refresher.audit(tables)
+    finally:
+        refresher.log_run(run_log, clock or dt.datetime.now(dt.timezone.utc), "scheduled")
     fact = tables["fact_flights"].where(Refresher._on_dates("flight_date", f_dates))
     return fact, ok

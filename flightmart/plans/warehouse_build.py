@@ -6,14 +6,17 @@ at each table and a lost executor only costs the step it was running.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, fields
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import calendar, warehouse as wh
-from flightmart.sources.landed import Landed
-from flightmart.storage import TableStore, new_run_dir
+from flightmart.schemas import FLIGHT_COLUMNS
+from flightmart.sources.landed import Landed, table_path
+from flightmart.storage import TableStore, file_states, shared_root
 
 WAREHOUSE_TABLES = [
     "stg_flights", "dim_airport", "dim_date", "dim_weather", "dim_carrier", "dim_aircraft",
@@ -79,44 +82,73 @@ def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-_BUILT: dict[tuple[str, str], TableStore] = {}
-_READ: dict[str, dict[str, DataFrame]] = {}
+STORED_COLUMNS = {"stg_flights": FLIGHT_COLUMNS, "fact_flights": wh.FACT_COLUMNS, "mart_delay_analysis": wh.MART_COLUMNS}
+INPUT_STATE = "warehouse_inputs"
 
 
-def stored_warehouse(spark: SparkSession, folder: str) -> TableStore:
-    """The warehouse built from ``folder`` in this application, building it on first use."""
-    key = (spark.sparkContext.applicationId, folder)
-    store = _BUILT.get(key)
-    if store is None:
-        store = TableStore(spark, new_run_dir(spark, "warehouse"))
-        build_warehouse(spark, WarehouseInputs.from_landed(Landed(spark, folder)), store)
-        _BUILT[key] = store
-    return store
+class StoredTables(dict):
+    """The stored tables of a warehouse by name, each opened when first asked for."""
+
+    def __init__(self, store: TableStore):
+        super().__init__()
+        self.store = store
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = self.store.read(name, STORED_COLUMNS.get(name))
+        return self[name]
 
 
 def read_tables(store: TableStore) -> dict[str, DataFrame]:
-    """The stored warehouse tables, partitioned ones back in their column order."""
-    from flightmart.operators.warehouse import FACT_COLUMNS, MART_COLUMNS
-    from flightmart.schemas import FLIGHT_COLUMNS
+    """The warehouse tables as they are stored now, partitioned ones back in their column order."""
+    return StoredTables(store)
 
-    cached = _READ.get(store.root)
-    if cached is not None:
-        return dict(cached)
-    out = {}
-    for name in WAREHOUSE_TABLES:
-        cols = {"fact_flights": FACT_COLUMNS, "stg_flights": FLIGHT_COLUMNS, "mart_delay_analysis": MART_COLUMNS}.get(name)
-        out[name] = store.read(name, cols)
-    _READ[store.root] = out
-    return dict(out)
+
+def input_state(spark: SparkSession, inputs: WarehouseInputs) -> DataFrame:
+    """Row count and checksum of each input; any changed, added or removed row changes them."""
+    states = []
+    for part in fields(inputs):
+        table = getattr(inputs, part.name)
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in table.columns]).cast("decimal(38,0)")
+        states.append(table.agg(F.count("*").alias("rows"), F.sum(row).alias("checksum")).select(
+            F.lit(part.name).alias("input"), "rows", F.coalesce("checksum", F.lit(0).cast("decimal(38,0)")).alias("checksum")))
+    return reduce(DataFrame.unionByName, states)
+
+
+def open_warehouse(spark: SparkSession, store: TableStore, inputs: WarehouseInputs) -> bool:
+    """Make ``store`` hold the warehouse of ``inputs``; builds, and returns True, only if it doesn't yet.
+
+    The state of the inputs is stored last, so a build that broke off is built again.
+    """
+    now = sorted(map(tuple, input_state(spark, inputs).collect()))  # one row per input
+    if store.exists(INPUT_STATE) and sorted(map(tuple, store.read(INPUT_STATE).collect())) == now:
+        return False
+    build_warehouse(spark, inputs, store)
+    store.replace(INPUT_STATE, spark.createDataFrame(now, "input string, rows bigint, checksum decimal(38,0)"))
+    return True
+
+
+def stored_warehouse(spark: SparkSession, folder: str) -> TableStore:
+    """The warehouse of the landed tables in ``folder``, built if none is stored for their present files.
+
+    Its place in the shared folder follows from the paths, sizes and times of
+    the landed files. So later sessions find it, and changed files lead to a
+    new one.
+    """
+    names = ["flight_records", "weather_daily", "airport_catalog", "runway_catalog", "alt_airports", "airline_catalog"]
+    files = [line for name in names for line in file_states(spark, table_path(folder, name))]
+    place = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    store = TableStore(spark, f"{shared_root(spark)}/flightmart/warehouse-{place}")
+    if not store.exists(INPUT_STATE):
+        open_warehouse(spark, store, WarehouseInputs.from_landed(Landed(spark, folder)))
+    return store
 
 
 def stored_wide_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard mart stored beside the warehouse built from ``folder``."""
     store = stored_warehouse(spark, folder)
-    key = store.root + "#wide"
-    if key not in _READ:
+    if not store.exists("mart_delay_wide"):
         t = read_tables(store)
         holidays = calendar.holiday_calendar(calendar.flight_years(t["stg_flights"]))
-        wide = wh.mart_delay_wide(t["fact_flights"], t["dim_carrier"], t["dim_airport"], t["dim_weather"], holidays)
-        _READ[key] = {"mart_delay_wide": store.replace("mart_delay_wide", wide)}
-    return _READ[key]["mart_delay_wide"]
+        store.replace("mart_delay_wide", wh.mart_delay_wide(
+            t["fact_flights"], t["dim_carrier"], t["dim_airport"], t["dim_weather"], holidays))
+    return store.read("mart_delay_wide")

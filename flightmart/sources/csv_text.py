@@ -10,8 +10,12 @@ of a file. They are computed as blocked prefix sums: lines are cut into
 blocks of ``block_lines`` consecutive line numbers, running totals are taken
 inside each block (a window over one block, never a whole file), and a small
 table of per-block totals supplies each block's offset. A file of any size
-is therefore spread over many tasks, and only lines of multi-line records
-are regrouped.
+is therefore spread over many tasks.
+
+A file whose quotes are odd in number has no end to its last quoted field.
+Its totals show that before any line is regrouped, so such a file is reported
+with the line of its last odd quote, or left out, and never gathered as one
+record.
 """
 
 from __future__ import annotations
@@ -19,31 +23,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_LINES = 1 << 20
+BLOCK_LINES = 1 << 16
+SMALL_HEADERS = 32 << 20
 
 
-def _quote_parity(line: Column) -> Column:
+def _odd_quotes(line: Column) -> Column:
     return F.pmod(F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit(""))), F.lit(2)).cast("int")
 
 
-def assemble_records(
-    lines: DataFrame,
-    file_col: str = "file_name",
-    line_no_col: str = "line_no",
-    text_col: str = "line",
-    block_lines: int = DEFAULT_BLOCK_LINES,
-) -> DataFrame:
+def unclosed_files(lines: DataFrame) -> DataFrame:
+    """Each file of ``lines`` (file_name) and whether its quotes are odd in number (unclosed_quote)."""
+    return lines.groupBy("file_name").agg((F.pmod(F.sum(_odd_quotes(F.col("line"))), F.lit(2)) == 1).alias("unclosed_quote"))
+
+
+def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES, skip_unclosed: bool = False) -> DataFrame:
     """One row per CSV record: (file_name, record_no, first_line, record).
 
     ``record_no`` is 0 for the header (line 1) and counts data records from 1
-    in file order. ``record`` is the record's lines joined by line breaks.
+    in file order. ``record`` is the record's lines joined by line breaks. A
+    file with an unclosed quote is an error, or left out with ``skip_unclosed``.
     """
-    f, n = F.col(file_col), F.col(line_no_col)
     base = lines.select(
-        f.alias("file_name"), n.alias("line_no"), F.col(text_col).alias("line"),
-        F.floor(n / F.lit(block_lines)).alias("block"),
-    ).withColumn("p", _quote_parity(F.col("line")))
-
+        "file_name", "line_no", "line", F.floor(F.col("line_no") / F.lit(block_lines)).alias("block"),
+        _odd_quotes(F.col("line")).alias("p"),
+    )
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     # q: quote parity of the earlier lines of the same block.
     step1 = base.withColumn("q", F.pmod(F.sum("p").over(in_block) - F.col("p"), F.lit(2)).cast("int"))
@@ -52,30 +55,29 @@ def assemble_records(
     )
 
     blocks = step2.groupBy("file_name", "block").agg(
-        F.pmod(F.sum("p"), F.lit(2)).alias("bp"), F.count(F.lit(1)).alias("bn"), F.sum("q").alias("b_odd")
+        F.pmod(F.sum("p"), F.lit(2)).alias("bp"), F.count(F.lit(1)).alias("bn"), F.sum("q").alias("b_odd"),
+        F.max(F.when(F.col("p") == 1, F.col("line_no"))).alias("last_odd"),
     )
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("file_name")
     # One row per block: the parity entering it decides which of its lines start records.
     blocks = blocks.withColumn("o1", F.pmod(F.coalesce(F.sum("bp").over(earlier), F.lit(0)), F.lit(2)).cast("int"))
     starts = F.col("bn") - F.when(F.col("o1") == 0, F.col("b_odd")).otherwise(F.col("bn") - F.col("b_odd"))
-    blocks = blocks.withColumn("b_starts", starts)
-    blocks = blocks.withColumn("o2", F.coalesce(F.sum("b_starts").over(earlier), F.lit(0))).select(
-        "file_name", "block", "o1", "o2"
-    )
-
-    j = step2.join(blocks, ["file_name", "block"])
-    inside = F.pmod(F.col("o1") + F.col("q"), F.lit(2))
+    blocks = blocks.withColumn("b_starts", starts).withColumns({
+        "o2": F.coalesce(F.sum("b_starts").over(earlier), F.lit(0)),
+        "unclosed": F.pmod(F.sum("bp").over(whole), F.lit(2)) == 1,
+        "last_odd": F.max("last_odd").over(whole),
+    })
+    if skip_unclosed:
+        blocks = blocks.where(~F.col("unclosed"))
+    else:
+        error = F.concat(F.lit("unclosed quote in "), F.col("file_name"), F.lit(", line "), F.col("last_odd").cast("string"))
+        blocks = blocks.withColumn("o2", F.when(F.col("unclosed"), F.raise_error(error)).otherwise(F.col("o2")))
+
+    j = step2.join(blocks.select("file_name", "block", "o1", "o2"), ["file_name", "block"])
     starts_so_far = F.when(F.col("o1") == 0, F.col("seen_even")).otherwise(F.col("seen") - F.col("seen_even"))
-    lined = j.select(
-        "file_name", "line_no", "line", "p",
-        (inside == 0).alias("is_start"),
-        (F.col("o2") + starts_so_far - 1).cast("long").alias("record_no"),
-    )
-    single = lined.where(F.col("is_start") & (F.col("p") == 0)).select(
-        "file_name", "record_no", F.col("line_no").alias("first_line"), F.col("line").alias("record")
-    )
-    multi = (
-        lined.where(~(F.col("is_start") & (F.col("p") == 0)))
+    return (
+        j.select("file_name", (F.col("o2") + starts_so_far - 1).cast("long").alias("record_no"), "line_no", "line")
         .groupBy("file_name", "record_no")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
         .select(
@@ -83,59 +85,51 @@ def assemble_records(
             F.array_join(F.transform("parts", lambda x: x["line"]), "\n").alias("record"),
         )
     )
-    return single.unionByName(multi)
 
 
-def header_width(records: DataFrame) -> int:
-    """An upper bound on the number of header fields over all files (commas plus one)."""
-    row = records.where(F.col("record_no") == 0).agg(
-        F.max(F.size(F.split(F.col("record"), ",", -1))).alias("w")
-    ).first()
-    return int(row["w"] or 0)
+def field_count(record: Column) -> Column:
+    """Number of fields of a CSV record: its commas outside quotes, plus one."""
+    bare = F.regexp_replace(record, r'"(?:[^"]|"")*"', "")
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
 CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "quote": '"'}
 
 
-def with_fields(records: DataFrame, width: int, record_col: str = "record") -> DataFrame:
-    """Add ``fields``: the first ``width`` fields of each CSV record (short records padded with NULL).
+def _fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a record, short records padded with NULL, as an array of one array.
 
-    The record is parsed once into a struct; a one-element explode keeps the
-    optimizer from inlining that parse into every later field reference.
+    Exploding it keeps the optimizer from parsing the record again for every field.
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = records.withColumn("__parsed", F.explode(F.array(F.from_csv(F.col(record_col), schema, CSV_OPTIONS))))
-    fields = F.array(*[F.nullif(F.col("__parsed")[f"c{i}"], F.lit("")) for i in range(width)])
-    return parsed.withColumn("fields", F.explode(F.array(fields))).drop("__parsed")
+    parsed = F.array(F.from_csv(record, schema, CSV_OPTIONS))
+    return F.transform(parsed, lambda r: F.array(*[F.nullif(r[f"c{i}"], F.lit("")) for i in range(width)]))
 
 
-def parse_records(records: DataFrame, width: int | None = None, names: list[str] | None = None) -> DataFrame:
-    """Data records with their fields and their file's header.
+def parse_lines(lines: DataFrame, names: list[str], least_width: int = 0, skip_unclosed: bool = False) -> DataFrame:
+    """Data records with their fields, and where each of ``names`` stands in their file's header.
 
-    Adds ``fields`` (array of text, NULL for empty) and ``header`` (names
-    from the file's first line). With ``names``, also adds ``pos``: for each
-    name, its 1-based position in the file's header (0 when absent), worked
-    out once per file on the header row rather than once per record.
+    Adds ``fields`` (array of text, NULL for empty), ``pos`` (for each name its
+    1-based place in the header, 0 when absent) and ``header_fields``. The
+    headers are the first lines; the widest one, or ``least_width``, says how
+    many fields are read. There is one header row per file; headers are
+    broadcast if they are small in bytes, and else joined like any table.
     """
-    w = width or header_width(records)
-    parsed = with_fields(records, w)
-    headers = parsed.where(F.col("record_no") == 0).select("file_name", F.col("fields").alias("header"))
-    if names is not None:
-        wanted = F.array(*[F.lit(n) for n in names])
-        headers = headers.withColumn("pos", F.transform(wanted, lambda n: F.array_position(F.col("header"), n)))
-    data = parsed.where(F.col("record_no") > 0)
-    # One header row per file; the join keys on the file name.
-    return data.join(headers, "file_name", "left")
-
-
-def field_by_name(name: str) -> Column:
-    """The field of a parsed record under header ``name`` (NULL if the header lacks it)."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
+    first = lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
+    width, size = first.agg(F.max(field_count(F.col("header"))), F.count("*") * (8 * len(names) + 200)).first()
+    width = max(width or 1, least_width)
+    wanted = F.array(*[F.lit(n) for n in names])
+    headers = first.select(
+        "file_name", field_count(F.col("header")).alias("header_fields"),
+        F.explode(_fields(F.col("header"), width)).alias("names"),
+    ).select("file_name", "header_fields", F.transform(wanted, lambda n: F.coalesce(F.array_position("names", n), F.lit(0))).alias("pos"))
+    data = assemble_records(lines, skip_unclosed=skip_unclosed).where("record_no > 0")
+    return data.join(F.broadcast(headers) if size <= SMALL_HEADERS else headers, "file_name", "left").select(
+        "*", F.explode(_fields(F.col("record"), width)).alias("fields"))
 
 
 def field_by_pos(i: int) -> Column:
-    """The field under the ``i``-th requested name of :func:`parse_records` (NULL if absent)."""
+    """The field under the ``i``-th requested name of :func:`parse_lines` (NULL if absent)."""
     p = F.col("pos")[i]
     return F.when(p > 0, F.get(F.col("fields"), (p - 1).cast("int")))
 
@@ -145,15 +139,19 @@ def field_at(i: int) -> Column:
     return F.get(F.col("fields"), F.lit(i))
 
 
+WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_long(text: Column) -> Column:
     """Integer text, accepting '857' and '857.0'; anything else NULL."""
-    d = text.try_cast("double")
-    return F.when(d.isNotNull() & (d == F.floor(d)) & (F.abs(d) < 9.2e18), d.cast("long"))
+    exact = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long")).when(exact == F.floor(exact), exact.try_cast("long"))
 
 
 def to_double(text: Column) -> Column:
-    d = text.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """A decimal number, with or without exponent; words such as NaN and Infinity and Java's suffixes are NULL."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def to_iso_date(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.schemas import FLIGHT_LAYOUT
-from flightmart.sources.csv_text import assemble_records, field_at, field_by_pos, parse_records, typed
+from flightmart.sources.csv_text import field_at, field_by_pos, parse_lines, typed
 
 RAW_HEADER = [n for n, _ in FLIGHT_LAYOUT] + ["Unnamed: 109"]
 SOURCE_COLUMN = "source_file"
@@ -23,13 +23,9 @@ def select_files(lines: DataFrame, pattern: str) -> DataFrame:
     return lines.where(F.col("file_name").rlike(pattern))
 
 
-def parsed_records(lines: DataFrame, width: int | None = None, names: list[str] | None = None) -> DataFrame:
-    return parse_records(assemble_records(lines), width or len(RAW_HEADER) + 8, names)
-
-
 def records_as_text(lines: DataFrame, columns: list[str] = RAW_HEADER) -> DataFrame:
     """Every data record with each header column as written (quotes removed, empty as NULL)."""
-    p = parsed_records(lines, len(columns) + 8, columns)
+    p = parse_lines(lines, columns)
     return p.select("file_name", "record_no", *[field_by_pos(i).alias(c) for i, c in enumerate(columns)])
 
 
@@ -40,7 +36,7 @@ def conform_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAY
     dropped. Integer text may be written 857 or 857.0; text that is not a
     valid number or ISO date becomes NULL.
     """
-    p = parsed_records(lines, names=[n for n, _ in layout])
+    p = parse_lines(lines, [n for n, _ in layout])
     return p.select(
         "file_name", "record_no",
         *[typed(field_by_pos(i), t).alias(n) for i, (n, t) in enumerate(layout)],
@@ -49,7 +45,7 @@ def conform_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAY
 
 def positional_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAYOUT) -> DataFrame:
     """Records typed to ``layout`` by position: field i goes to column i; extra fields are dropped."""
-    p = parsed_records(lines)
+    p = parse_lines(lines, [], len(layout))
     return p.select(
         "file_name", "record_no",
         *[typed(field_at(i), t).alias(n) for i, (n, t) in enumerate(layout)],

@@ -13,7 +13,7 @@ ROUTE_FIELDS = [
 
 
 def _int_or_null(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?\d{1,18}$"), text.cast("long"))
+    return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("long"))
 
 
 def headerless_load(lines: DataFrame) -> DataFrame:

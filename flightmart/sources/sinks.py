@@ -14,7 +14,9 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false", "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd",
 }
 CSV_READ = {
-    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "", "emptyValue": "",
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+    # Empty text is written as "" and NULL as nothing; no field can hold this, so both come back as they were.
+    "nullValue": "\u0000", "emptyValue": "",
     "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST",
 }
 
@@ -22,10 +24,10 @@ CSV_READ = {
 def write_csv_by(df: DataFrame, path: str, partition_col: str) -> None:
     """Header CSV files under one folder per value of ``partition_col``.
 
-    Rows are range-partitioned on that column first, so each folder is
-    written by few tasks and a hot value is still split across several.
+    Rows are brought together by that column first, so each folder is written
+    by few tasks; Spark splits a value with many rows over several.
     """
-    df.repartitionByRange(partition_col).write.partitionBy(partition_col).options(**CSV_WRITE).mode(
+    df.hint("rebalance", partition_col).write.partitionBy(partition_col).options(**CSV_WRITE).mode(
         "errorifexists"
     ).csv(path)
 

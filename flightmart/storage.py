@@ -48,6 +48,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_states(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of each file at or below ``path``, sorted."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    states = []
+    while files.hasNext():
+        f = files.next()
+        states.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(states)
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically rename a folder on the cluster file system."""
     jvm = spark._jvm
@@ -66,19 +77,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class TableStore:
     """Stored tables under one root folder, each kept as numbered versions.
 
-    A replace writes a new version beside the old ones, so a failed write
+    A replace writes a new version beside the old ones, so a failed replace
     leaves the previous version readable; readers always take the newest
-    committed version (the one Spark marked with ``_SUCCESS``). Appends add
-    files to the newest version. Old versions are left for the operator's
+    committed version (the one Spark marked with ``_SUCCESS``). Appends and
+    partition overwrites change the newest version in place. Old versions are left for the operator's
     retention policy; nothing here deletes data.
     """
 
@@ -139,13 +144,24 @@ class TableStore:
         w.parquet(path)
         return self.spark.read.parquet(path).select(*df.columns)
 
+    def clear_partition(self, name: str, column: str, value) -> None:
+        """Leave one partition of the newest version without rows.
+
+        A dynamic overwrite only reaches partitions that get rows, so the
+        partition is overwritten by a file that has none.
+        """
+        path = self.current_path(name)
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        rows = self.spark.read.parquet(path).drop(column).limit(0)
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
     @staticmethod
     def _writer(df: DataFrame, partition_by: list[str] | None, cluster_by: list[str] | None):
         if partition_by:
             order = list(partition_by) + list(cluster_by or [])
-            # Range partitioning splits a hot partition value over several
-            # tasks instead of sending all of its rows to one writer.
-            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+            # Rows of a partition value come together, and adaptive execution
+            # splits a value with many rows over several writers.
+            df = df.hint("rebalance", *partition_by).sortWithinPartitions(*order)
             return df.write.partitionBy(*partition_by)
         if cluster_by:
             df = df.sortWithinPartitions(*cluster_by)

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import analytics as an, calendar, profiling as pf, quality as qa, search as se
@@ -268,8 +269,11 @@ def test_csv_records_span_lines_and_blocks(spark):
     ]
     lines = spark.createDataFrame([("f.csv", i + 1, t) for i, t in enumerate(text)], "file_name string, line_no long, line string")
     for block in (1, 2, 3, 100):
-        recs = csv_text.assemble_records(lines, block_lines=block)
-        parsed = csv_text.parse_records(recs, 3, ["a", "b", "c"])
+        records = sorted(tuple(r) for r in csv_text.assemble_records(lines, block).collect())
+        assert [(n, first) for _, n, first, _ in records] == [(0, 1), (1, 2), (2, 4), (3, 5), (4, 6), (5, 7)]
+        assert records[5][3] == '5,"m\n\nn",9'
+        parsed = csv_text.parse_lines(lines, ["c", "x"])
+        assert {tuple(r["pos"]) for r in parsed.collect()} == {(3, 0)}
         got = sorted((r["record_no"], tuple(r["fields"])) for r in parsed.collect())
         assert got == [
             (1, ("1", "x\ny", "3")),
@@ -281,6 +285,31 @@ def test_csv_records_span_lines_and_blocks(spark):
 
 
 def test_integer_text_conversion(spark):
-    df = spark.createDataFrame([("857",), ("857.0",), ("n/a",), ("",), ("857.5",)], "t string")
-    got = [r[0] for r in df.select(csv_text.to_long(F.nullif("t", F.lit("")))).collect()]
-    assert got == [857, 857, None, None, None]
+    known = {
+        "857": (857, 857.0), "857.0": (857, 857.0), "857.5": (None, 857.5), "-3": (-3, -3.0), "n/a": (None, None),
+        "": (None, None), "857d": (None, None), "12f": (None, None), "0x1p3": (None, None), "NaN": (None, None),
+        "Infinity": (None, None), "9007199254740993": (9007199254740993, 9007199254740992.0),
+        "9223372036854775807": (2**63 - 1, 2.0**63), "9223372036854775808": (None, 2.0**63), "1.5e2": (150, 150.0),
+    }
+    df = spark.createDataFrame([(t,) for t in known], "t string")
+    got = {r[0]: (r[1], r[2]) for r in df.select("t", csv_text.to_long(F.col("t")), csv_text.to_double(F.col("t"))).collect()}
+    assert got == known
+
+
+def test_columns_past_any_fixed_width_are_read(spark):
+    names = [f"x{i}" for i in range(200)]
+    rows = [("f", 1, ",".join(names)), ("f", 2, ",".join(map(str, range(200)))), ("g", 1, "x199"), ("g", 2, "7")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = csv_text.parse_lines(lines, ["x199"]).select("file_name", csv_text.field_by_pos(0)).collect()
+    assert sorted(map(tuple, got)) == [("f", "199"), ("g", "7")]
+
+
+def test_an_unclosed_quote_names_its_file_and_line(spark):
+    # Damaged on purpose: the quote in line 3 of bad.csv is never closed.
+    rows = [("bad.csv", 1, "a,b"), ("bad.csv", 2, '1,"x"'), ("bad.csv", 3, '2,"y'), ("bad.csv", 4, "3,z"),
+            ("good.csv", 1, "a,b"), ("good.csv", 2, "1,2")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    with pytest.raises(Exception, match="unclosed quote in bad.csv, line 3"):
+        csv_text.assemble_records(lines).collect()
+    left = csv_text.assemble_records(lines, skip_unclosed=True).collect()
+    assert {r["file_name"] for r in left} == {"good.csv"} and len(left) == 2
