@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import analytics as an
-from flightmart.operators import calendar
+from flightmart.operators import calendar, connections
 from flightmart.operators import profiling as pf
 from flightmart.operators import quality as qa
 from flightmart.operators import search as se
@@ -270,6 +270,14 @@ def route_weather(spark: SparkSession, folder: str, date: dt.date = se.DEFAULT_S
         t["stg_flights"], t["dim_carrier"], t["dim_airport"], t["dim_weather"], date, origin, dest, now_hhmm)
 
 
+def one_stop_connections(spark: SparkSession, folder: str, least_wait: int = 45, most_wait: int = 240) -> DataFrame:
+    return connections.one_stop_connections(_staged(spark, folder), least_wait, most_wait)
+
+
+def delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    return connections.delay_propagation(_staged(spark, folder))
+
+
 # --- profiling over landed flight records -------------------------------------
 
 def daily_flight_counts(spark: SparkSession, folder: str, start_date: dt.date = dt.date(2026, 1, 1)) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators import warehouse as wh
 from flightmart.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, STAGED_COLUMNS, flight_struct
-from flightmart.sources import api_json, flight_files as ff, routes, sinks
+from flightmart.sources import api_json, file_audit, flight_files as ff, routes, sinks
 from flightmart.sources.landed import Landed
 from flightmart.storage import TableStore, new_run_dir
 
@@ -53,6 +53,14 @@ def conform_flights(spark: SparkSession, folder: str) -> DataFrame:
     return ff.conform_flights(Landed(spark, folder).flight_files).select(*CONFORM_COLUMNS)
 
 
+def landed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong in each landed flight file; its bad records are stored as written, in table bad_records."""
+    store, lines = _store(spark, "landed_file_audit"), Landed(spark, folder).flight_files
+    checked = store.replace("checked_records", file_audit.check_records(lines))
+    store.replace("bad_records", checked.where("bad").select("file_name", "record_no", "record"))
+    return file_audit.audit_files(lines, checked)
+
+
 def append_flight_files(store: TableStore, table: str, lines: DataFrame, target_if_missing=None) -> DataFrame:
     """Append flight files to a stored staged table by position, with the table's own types.
 

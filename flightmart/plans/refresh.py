@@ -53,6 +53,8 @@ class Refresher:
     def append(self, flights: DataFrame | None, weather: DataFrame | None, load_id: str) -> tuple[list, list]:
         """Store new rows under ``load_id``; returns the flight dates and weather dates they touch.
 
+        Weather that comes from several loads brings its own column load_id.
+
         The touched dates are read first (a set bounded by the calendar); a
         load without rows writes nothing.
         """
@@ -63,7 +65,8 @@ class Refresher:
             if f_dates:
                 self.store.overwrite_partitions(APPENDED_FLIGHTS, rows, ["FlightDate", "load_id"])
         if weather is not None:
-            rows = weather.select(*self.inputs.weather.columns).withColumn("load_id", F.lit(load_id))
+            own = F.col("load_id") if "load_id" in weather.columns else F.lit(load_id)
+            rows = weather.select(*self.inputs.weather.columns, own.alias("load_id"))
             w_dates = [r[0] for r in rows.select("date").distinct().collect()]
             if w_dates:
                 self.store.overwrite_partitions(APPENDED_WEATHER, rows, ["date", "load_id"])
@@ -134,9 +137,13 @@ class Refresher:
         return self.store.replace("quality_verdict", qa.verdict(report)).first()["passed"]
 
     def log_run(self, run_log: DataFrame | None, clock: dt.datetime, mode: str) -> DataFrame:
+        return self.log_rows(run_log, sinks.run_log_row(self.spark, clock, mode))
+
+    def log_rows(self, run_log: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Append rows to the stored run log, which starts as a copy of ``run_log``."""
         if run_log is not None and not self.store.exists("etl_execution_logs"):
             self.store.replace("etl_execution_logs", run_log)
-        return self.store.append("etl_execution_logs", sinks.run_log_row(self.spark, clock, mode))
+        return self.store.append("etl_execution_logs", rows)
 
 
 def day_files(lines: DataFrame, day: str) -> DataFrame:

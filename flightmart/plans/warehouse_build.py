@@ -78,7 +78,7 @@ def store_mart(store: TableStore, mart: DataFrame) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    rows = [(name, tables[name].count()) for name in WAREHOUSE_TABLES if name in tables]
+    rows = [(name, tables[name].count()) for name in WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 

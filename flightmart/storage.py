@@ -59,14 +59,6 @@ def file_states(spark: SparkSession, path: str) -> list[str]:
     return sorted(states)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically rename a folder on the cluster file system."""
-    jvm = spark._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    fs = s.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder, sorted."""
     jvm = spark._jvm
