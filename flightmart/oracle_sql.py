@@ -9,6 +9,7 @@ matches Spark's half-away-from-zero rounding.
 
 from __future__ import annotations
 
+from flightmart.functions.lookups import AIRPORT_DISPLAY_NAMES, CARRIER_FULL_NAMES
 from flightmart.schemas import FLIGHT_COLUMNS, STAGED_COLUMNS
 
 
@@ -281,18 +282,153 @@ FROM flight_records WHERE "FlightDate" = DATE '2026-05-15'
 HEADERLESS_LOAD = """
 SELECT line_no,
   CASE WHEN f[1] NOT IN ('', '\\N') THEN f[1] END AS airline,
-  CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]{1,18}') THEN CAST(f[2] AS BIGINT) END AS airline_id,
+  CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS airline_id,
   CASE WHEN f[3] NOT IN ('', '\\N') THEN f[3] END AS src_airport,
-  CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]{1,18}') THEN CAST(f[4] AS BIGINT) END AS src_airport_id,
+  CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS src_airport_id,
   CASE WHEN f[5] NOT IN ('', '\\N') THEN f[5] END AS dst_airport,
-  CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]{1,18}') THEN CAST(f[6] AS BIGINT) END AS dst_airport_id,
+  CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS BIGINT) END AS dst_airport_id,
   CASE WHEN f[7] NOT IN ('', '\\N') THEN f[7] END AS codeshare,
-  CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]{1,18}') THEN CAST(f[8] AS BIGINT) END AS stops,
+  CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS stops,
   CASE WHEN f[9] NOT IN ('', '\\N') THEN f[9] END AS equipment
 FROM (SELECT line_no, string_split(line, ',') AS f FROM route_lines) WHERE len(f) <= 9
 """
 
 
+LEAST_DELAYED_CARRIERS = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_delay NULLS FIRST, carrier_name) AS INTEGER) AS rank, carrier_name, avg_delay
+FROM (SELECT carrier_name, {hround("avg(avg_dep_delay_minutes)", 1)} AS avg_delay FROM mart GROUP BY carrier_name)
+ORDER BY rank LIMIT 5
+"""
+
+MONTHLY_DELAY_TREND = f"""
+SELECT month(date_key) AS month, {hround("avg(avg_dep_delay_minutes)", 1)} AS avg_delay
+FROM mart WHERE date_key IS NOT NULL GROUP BY 1
+"""
+
+CARRIER_LIST = """
+SELECT CAST(row_number() OVER (ORDER BY carrier_name, carrier_key) AS INTEGER) AS position, carrier_key, carrier_name
+FROM (SELECT DISTINCT carrier_key, carrier_name FROM dim_carrier)
+"""
+
+LARGE_AIRPORTS = """
+SELECT DISTINCT airport_key FROM dim_airport
+WHERE airport_key IN (SELECT iata_code FROM airport_catalog WHERE type = 'large_airport')
+ORDER BY airport_key LIMIT 15
+"""
+
+WEEKDAY_DELAY = """
+SELECT day_of_week, day_name, mean, mean = min(mean) OVER (), mean = max(mean) OVER ()
+FROM (SELECT CAST(isodow(flight_date) AS VARCHAR) AS day_of_week, dayname(flight_date) AS day_name, avg(dep_delay_min) AS mean
+      FROM fact WHERE dep_delay_min IS NOT NULL AND flight_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+MANUFACTURER_DELAY = """
+SELECT manufacturer, count(*), avg(dep_delay_min) FROM fact JOIN dim_aircraft USING (aircraft_key) GROUP BY 1
+"""
+
+WEATHER_CONDITION_DELAY = """
+SELECT weather_condition, count(*), avg(dep_delay_min) FROM fact JOIN dim_weather ON origin_weather_key = weather_key GROUP BY 1
+"""
+
+# Causes of delay with the fact column that holds their minutes.
+CAUSE_MINUTES = {
+    "carrier": "carrier_delay_min", "weather": "weather_delay_min", "nas": "nas_delay_min",
+    "security": "security_delay_min", "late_aircraft": "late_aircraft_delay_min",
+}
+_CAUSE_ROWS = " UNION ALL ".join(
+    f"SELECT flight_key, flight_date, carrier_key, '{cause}' AS cause, {minutes} AS minutes FROM fact"
+    for cause, minutes in CAUSE_MINUTES.items())
+
+DELAY_CAUSE_ROWS = f"SELECT * FROM ({_CAUSE_ROWS}) WHERE minutes > 0"
+
+DELAY_CAUSE_SHARE = f"""
+SELECT cause, minutes, 100.0 * minutes / nullif(sum(minutes) OVER (), 0)
+FROM (SELECT cause, CAST(coalesce(sum(minutes), 0) AS BIGINT) AS minutes FROM ({_CAUSE_ROWS}) GROUP BY cause)
+"""
+
+TRACKER_DETAILS = """
+SELECT CAST(row_number() OVER (ORDER BY flight_date NULLS LAST, carrier_name NULLS LAST, flight_number NULLS LAST,
+    origin_airport_key NULLS LAST, dest_airport_key NULLS LAST, tail_number_sha256 NULLS LAST, dep_delay_min NULLS LAST,
+    arr_delay_min NULLS LAST, elevation_ft NULLS LAST) AS INTEGER) AS position,
+  flight_date, carrier_name, flight_number, origin_airport_key, dest_airport_key, tail_number_sha256,
+  dep_delay_min, arr_delay_min, elevation_ft
+FROM fact JOIN dim_carrier USING (carrier_key) JOIN dim_airport ON airport_key = origin_airport_key
+ORDER BY position LIMIT 15
+"""
+
+# Federal holidays of 2026 up to May, where the flight history ends.
+HOLIDAYS = "DATE '2026-01-01', DATE '2026-01-19', DATE '2026-02-16', DATE '2026-05-25'"
+_CAUSE_SUMS = ", ".join(
+    f"CAST(sum(coalesce({minutes}, 0)) AS BIGINT) AS total_{minutes}" for minutes in CAUSE_MINUTES.values())
+
+MART_DELAY_WIDE = f"""
+SELECT flight_date AS date_key, f.carrier_key, carrier_name, origin_airport_key, airport_name AS origin_airport_name,
+  month(flight_date) AS month, coalesce(flight_date IN ({HOLIDAYS}), false) AS is_holiday,
+  coalesce(snowfall_cm, 0.0) AS origin_snowfall, precipitation_mm AS origin_precipitation, count(*) AS total_flights,
+  count(*) FILTER (dep_delay_min > 15) AS total_delayed_departures, avg(dep_delay_min) AS avg_dep_delay_minutes,
+  count(*) FILTER (cancelled) AS total_cancelled, count(*) FILTER (diverted) AS total_diverted, {_CAUSE_SUMS}
+FROM fact f JOIN dim_carrier c ON f.carrier_key = c.carrier_key JOIN dim_airport a ON a.airport_key = origin_airport_key
+  LEFT JOIN dim_weather w ON weather_key = origin_weather_key
+GROUP BY ALL
+"""
+
+DASHBOARD_KPIS = f"""
+SELECT CAST(coalesce(sum(total_flights), 0) AS BIGINT), CAST(coalesce(sum(total_cancelled), 0) AS BIGINT),
+  CAST(coalesce(sum(total_delayed_departures), 0) AS BIGINT), coalesce({hround("avg(avg_dep_delay_minutes)", 1)}, 0.0),
+  coalesce({hround("sum(total_delayed_departures) / nullif(sum(total_flights), 0) * 100", 1)}, 0.0)
+FROM ({MART_DELAY_WIDE})
+"""
+
+DELAY_CAUSE_TOTALS = "SELECT " + ", ".join(
+    f"CAST(coalesce(sum(total_{m}), 0) AS BIGINT)" for m in CAUSE_MINUTES.values()) + f" FROM ({MART_DELAY_WIDE})"
+
+MONTHLY_VOLUME_TREND = f"""
+SELECT month, CAST(sum(total_flights) AS BIGINT), CAST(sum(total_delayed_departures) AS BIGINT)
+FROM ({MART_DELAY_WIDE}) GROUP BY month
+"""
+
+
+def airport_options(role: str, where: str = "true") -> str:
+    """Airport codes of one flight role with their fixed display name, or else the least of their other names."""
+    quoted = {code: name.replace("'", "''") for code, name in AIRPORT_DISPLAY_NAMES.items()}
+    fixed = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in quoted.items())
+    return f"""
+SELECT {role} AS code, {role} || ' - ' || coalesce(CASE {role} {fixed} END, min(coalesce(airport_name, {role}CityName, {role}))) AS label
+FROM staged LEFT JOIN dim_airport ON airport_key = {role}
+WHERE {role} <> '' AND {where} GROUP BY {role}
+"""
+
+
+FROM_BUSIEST = "Origin = (SELECT Origin FROM staged GROUP BY Origin ORDER BY count(*) DESC, Origin LIMIT 1)"
+_FULL_NAMES = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in CARRIER_FULL_NAMES.items())
+
+AIRLINE_OPTIONS = f"""
+SELECT code, code || ' - ' || CASE code {_FULL_NAMES} ELSE code || ' Airlines' END
+FROM (SELECT DISTINCT Reporting_Airline AS code, carrier_name FROM staged JOIN dim_carrier ON carrier_key = Reporting_Airline
+      WHERE Reporting_Airline <> '')
+"""
+
+CONNECTED_AIRLINES = f"""
+SELECT DISTINCT Reporting_Airline, Reporting_Airline || ' - ' || CASE Reporting_Airline {_FULL_NAMES} ELSE Reporting_Airline || ' Airlines' END
+FROM staged WHERE Reporting_Airline <> '' AND {FROM_BUSIEST}
+"""
+
+MOST_DELAYED_AIRCRAFT = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, tail, code) AS INTEGER) AS rank, tail, CASE code {_FULL_NAMES} ELSE code END,
+  CASE WHEN tail LIKE 'N%' THEN 'Boeing 737' ELSE 'Airbus A320' END, n, avg_delay
+FROM (SELECT Tail_Number AS tail, Reporting_Airline AS code, count(*) AS n, {hround("avg(DepDelay)", 1)} AS avg_delay
+      FROM staged WHERE DepDelay > 15 AND Tail_Number <> '' GROUP BY 1, 2)
+ORDER BY rank LIMIT 10
+"""
+
+JOIN_COVERAGE = """
+WITH origins AS (SELECT DISTINCT Origin AS code FROM flight_records WHERE Origin IS NOT NULL),
+known AS (SELECT 'airport_catalog' AS catalog, count(*) AS n FROM origins WHERE code IN (SELECT iata_code FROM airport_catalog WHERE iata_code IS NOT NULL)
+  UNION ALL SELECT 'alt_airports', count(*) FROM origins WHERE code IN (SELECT trim(iata) FROM alt_airports WHERE iata IS NOT NULL))
+SELECT catalog, (SELECT count(*) FROM origins), n, 100.0 * n / (SELECT count(*) FROM origins) FROM known
+"""
+
+
 def all_queries() -> dict[str, str]:
     """Oracle SQL for each query it states, by query name."""
     return {
@@ -311,6 +447,30 @@ def all_queries() -> dict[str, str]:
         "most_delayed_carriers": with_chain(MOST_DELAYED_CARRIERS),
         "network_totals": with_chain(NETWORK_TOTALS),
         "fleet_by_manufacturer": with_chain(FLEET_BY_MANUFACTURER, "dim_aircraft"),
+        "least_delayed_carriers": with_chain(LEAST_DELAYED_CARRIERS),
+        "monthly_delay_trend": with_chain(MONTHLY_DELAY_TREND),
+        "carrier_list": with_chain(CARRIER_LIST, "dim_carrier"),
+        "large_airports": with_chain(LARGE_AIRPORTS, "dim_airport"),
+        "weekday_delay": with_chain(WEEKDAY_DELAY, "fact"),
+        "manufacturer_delay": with_chain(MANUFACTURER_DELAY, "fact"),
+        "weather_condition_delay": with_chain(WEATHER_CONDITION_DELAY, "fact"),
+        "delay_cause_rows": with_chain(DELAY_CAUSE_ROWS, "fact"),
+        "delay_cause_share": with_chain(DELAY_CAUSE_SHARE, "fact"),
+        "tracker_details": with_chain(TRACKER_DETAILS, "fact"),
+        "mart_delay_wide": with_chain(MART_DELAY_WIDE, "fact"),
+        "dashboard_kpis": with_chain(DASHBOARD_KPIS, "fact"),
+        "delay_cause_totals": with_chain(DELAY_CAUSE_TOTALS, "fact"),
+        "monthly_volume_trend": with_chain(MONTHLY_VOLUME_TREND, "fact"),
+        "origin_options": with_chain(airport_options("Origin"), "dim_airport"),
+        "dest_options": with_chain(airport_options("Dest"), "dim_airport"),
+        "connected_destinations": with_chain(airport_options("Dest", FROM_BUSIEST), "dim_airport"),
+        "airline_options": with_chain(AIRLINE_OPTIONS, "dim_carrier"),
+        "connected_airlines": with_chain(CONNECTED_AIRLINES, "staged"),
+        "month_options": with_chain("SELECT DISTINCT month(FlightDate) FROM staged WHERE FlightDate IS NOT NULL", "staged"),
+        "most_delayed_aircraft": with_chain(MOST_DELAYED_AIRCRAFT, "staged"),
+        "join_coverage": JOIN_COVERAGE,
+        "busiest_airports_enriched": f"SELECT rank, airport, name, municipality, iso_region, latitude_deg, longitude_deg, total_movements FROM ({BUSIEST_AIRPORTS}) LEFT JOIN airport_catalog ON airport = iata_code",
+        "csv_export": "SELECT FlightDate, count(*) FROM flight_records GROUP BY FlightDate",
         "top_origins": TOP_ORIGINS,
         "top_destinations": TOP_DESTINATIONS,
         "airline_counts": AIRLINE_COUNTS,

@@ -55,23 +55,27 @@ class Refresher:
 
         Weather that comes from several loads brings its own column load_id.
 
-        The touched dates are read first (a set bounded by the calendar); a
-        load without rows writes nothing.
+        The rows are first stored as they come and their dates (a set bounded
+        by the calendar) read from there, so files are parsed once. A load
+        without rows changes nothing.
         """
         f_dates, w_dates = [], []
         if flights is not None:
             rows = flights.select(*FLIGHT_COLUMNS).withColumn("load_id", F.lit(load_id))
-            f_dates = [r[0] for r in rows.select("FlightDate").distinct().collect()]
-            if f_dates:
-                self.store.overwrite_partitions(APPENDED_FLIGHTS, rows, ["FlightDate", "load_id"])
+            f_dates = self._stored(APPENDED_FLIGHTS, rows, "FlightDate")
         if weather is not None:
             own = F.col("load_id") if "load_id" in weather.columns else F.lit(load_id)
             rows = weather.select(*self.inputs.weather.columns, own.alias("load_id"))
-            w_dates = [r[0] for r in rows.select("date").distinct().collect()]
-            if w_dates:
-                self.store.overwrite_partitions(APPENDED_WEATHER, rows, ["date", "load_id"])
+            w_dates = self._stored(APPENDED_WEATHER, rows, "date")
         return f_dates, w_dates
 
+    def _stored(self, table: str, rows: DataFrame, date: str) -> list:
+        load = self.store.replace(f"{table}_load", rows)
+        dates = [r[0] for r in load.select(date).distinct().collect()]
+        if dates:
+            self.store.overwrite_partitions(table, load, [date, "load_id"])
+        return dates
+
     # -- rebuild -------------------------------------------------------------
     @staticmethod
     def _on_dates(col: str, dates: list) -> F.Column:

@@ -82,6 +82,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas = {}  # of the versions written here, which then need no job to find theirs
 
     def _versions(self, name: str) -> list[str]:
         base = f"{self.root}/{name}"
@@ -103,9 +104,18 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no stored table {name!r} under {self.root}")
-        df = self.spark.read.parquet(path)
+        df = self._open(path)
         return df.select(*columns) if columns else df
 
+    def _open(self, path: str) -> DataFrame:
+        known = self._schemas.get(path)
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
+
+    def _written(self, path: str, df: DataFrame) -> DataFrame:
+        """The rows now stored at ``path``, in the column order of ``df``, which has just been written there."""
+        self._schemas.setdefault(path, df.schema)
+        return self._open(path).select(*df.columns)
+
     def _next_path(self, name: str) -> str:
         base = f"{self.root}/{name}"
         taken = [c for c in list_children(self.spark, base) if c.startswith("v") and c[1:].isdigit()]
@@ -117,14 +127,14 @@ class TableStore:
         """Store ``df`` as the new version of ``name`` and return the stored rows."""
         path = self._next_path(name)
         self._writer(df, partition_by, cluster_by).mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self._written(path, df)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                cluster_by: list[str] | None = None) -> DataFrame:
         """Add ``df`` to the newest version of ``name``, creating the table if missing."""
         path = self.current_path(name) or self._next_path(name)
         self._writer(df, partition_by, cluster_by).mode("append").parquet(path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self._written(path, df)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
                              cluster_by: list[str] | None = None) -> DataFrame:
@@ -134,7 +144,7 @@ class TableStore:
             return self.replace(name, df, partition_by, cluster_by)
         w = self._writer(df, partition_by, cluster_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         w.parquet(path)
-        return self.spark.read.parquet(path).select(*df.columns)
+        return self._written(path, df)
 
     def clear_partition(self, name: str, column: str, value) -> None:
         """Leave one partition of the newest version without rows.
