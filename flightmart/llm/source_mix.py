@@ -57,7 +57,8 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
     in code point order, null last, weigh ``weights`` in turn and share
     ``share`` times the words of all documents; none gets over ``most`` times
     its own words. Returns a row per row of ``docs``: doc_id, size (words),
-    source_size, target (of the source), copies, taken (words times copies).
+    source_size, target (of the source), taken (words times copies), copies, and
+    tie, a hash of doc_id and text that tells apart rows that share a doc_id.
     Null texts have size 0. Reruns over the same rows give the same copies;
     rows that repeat a doc_id share their copies in an order fixed by their text.
     """
@@ -97,8 +98,8 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
     copies = F.least(reached(at) - reached(at - 1), F.ceil(expected)).cast("long")
     return (
         placed.alias("d").join(plan.alias("b"), same("d", "b", "source", "size", "block"))
-        .select("d.doc_id", "d.size", "b.source_size", "b.target", copies.alias("copies"))
-        .withColumn("taken", F.col("size") * F.col("copies"))
+        .select("d.doc_id", "d.size", "b.source_size", "b.target", (F.col("d.size") * copies).alias("taken"),
+                copies.alias("copies"), "d.tie")
     )
 
 
@@ -111,10 +112,17 @@ def _same(a: str, b: str, keys: tuple[str, ...]) -> Column:
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`mix_copies` says; doc_id must be unique."""
-    copies = mix_copies(docs, **options).where("copies > 0").select("doc_id", "copies")
+    """The mix itself: each row of ``docs`` as often as :func:`mix_copies` says.
+
+    Rows are matched by doc_id and text. Repeats of the same document count as
+    one, each getting the most copies that any of them has.
+    """
+    copies = (
+        mix_copies(docs, **options).groupBy("doc_id", "tie").agg(F.max("copies").alias("copies")).where("copies > 0")
+    )
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.doc_id", "d.text") == F.col("c.tie"))
     return (
-        docs.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"))
+        docs.alias("d").join(copies.alias("c"), same)
         .select(F.struct("d.*").alias("row"), F.explode(F.sequence(F.lit(1).cast("long"), F.col("c.copies"))))
         .select("row.*")
     )

@@ -107,11 +107,13 @@ def test_mix_meets_its_targets(spark, no_docs):
 
 
 def test_mixed_rows_repeat_as_planned(docs):
-    known = docs.where("doc_id is not null and doc_id != 10")
-    copies = {r.doc_id: r.copies for r in source_mix.mix_copies(known).collect()}
+    known = docs.where("doc_id is null or doc_id != 10")
+    copies = Counter()
+    for r in source_mix.mix_copies(known).collect():
+        copies[r.doc_id] += r.copies
     mixed = source_mix.mixed(known)
     assert mixed.columns == docs.columns
-    assert Counter(r.doc_id for r in mixed.collect()) == Counter({i: n for i, n in copies.items() if n})
+    assert Counter(r.doc_id for r in mixed.collect()) == +copies
 
 
 def test_very_long_pieces_merge_like_short_ones():
