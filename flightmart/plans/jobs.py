@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import analytics as an
-from flightmart.operators import calendar, connections
+from flightmart.operators import calendar, connections, forecast
 from flightmart.operators import profiling as pf
 from flightmart.operators import quality as qa
 from flightmart.operators import search as se
@@ -23,6 +23,7 @@ from flightmart.operators import warehouse as wh
 from flightmart.plans.warehouse_build import read_tables, stored_warehouse, stored_wide_mart
 from flightmart.schemas import STAGED_COLUMNS
 from flightmart.sources.landed import Landed
+from flightmart.storage import TableStore, new_run_dir
 
 
 def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -278,6 +279,14 @@ def delay_propagation(spark: SparkSession, folder: str) -> DataFrame:
     return connections.delay_propagation(_staged(spark, folder))
 
 
+def delay_forecast(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2026, 5, 1)) -> DataFrame:
+    """Flights from ``cutoff`` on with the probability that they leave late, learned from those before."""
+    t = _tables(spark, folder)
+    store = TableStore(spark, new_run_dir(spark, "delay_forecast"))
+    described = store.replace("described_flights", forecast.described_flights(t["stg_flights"], t["dim_weather"]))
+    return forecast.delay_forecast(described, cutoff)
+
+
 # --- profiling over landed flight records -------------------------------------
 
 def daily_flight_counts(spark: SparkSession, folder: str, start_date: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
