@@ -79,12 +79,11 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
         "source", "size", start(before("source").orderBy("size")).alias("size_start"))
     starts = in_block.withColumn("block_start", start(before("source", "size").orderBy("block"))).drop("n")
 
-    same = lambda a, b, *keys: _same(a, b, keys)
     targets = _source_targets(by_source, weights, share, most)
     offset = F.pmod(F.xxhash64(F.col("b.source"), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     plan = stored(
-        starts.alias("b").join(of_size.alias("s"), same("b", "s", "source", "size"))
-        .join(targets.alias("t"), same("b", "t", "source"))
+        starts.alias("b").join(of_size.alias("s"), _same("b", "s", "source", "size"))
+        .join(targets.alias("t"), _same("b", "t", "source"))
         .select("b.source", "b.size", "b.block", "t.source_size", "t.target", offset.alias("offset"),
                 (F.col("size_start") + F.col("block_start")).alias("start")),
         "mix-plan",
@@ -97,13 +96,13 @@ def mix_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
     # Rounding in long running sums must not add a copy over the whole number above the expected ones.
     copies = F.least(reached(at) - reached(at - 1), F.ceil(expected)).cast("long")
     return (
-        placed.alias("d").join(plan.alias("b"), same("d", "b", "source", "size", "block"))
+        placed.alias("d").join(plan.alias("b"), _same("d", "b", "source", "size", "block"))
         .select("d.doc_id", "d.size", "b.source_size", "b.target", (F.col("d.size") * copies).alias("taken"),
                 copies.alias("copies"), "d.tie")
     )
 
 
-def _same(a: str, b: str, keys: tuple[str, ...]) -> Column:
+def _same(a: str, b: str, *keys: str) -> Column:
     """Rows ``a`` and ``b`` agree in ``keys``, null equal to null."""
     out = F.lit(True)
     for key in keys:
