@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -69,6 +70,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+# Schemas of the versions read or written so far; a version keeps its schema, so reading it again needs no job to find it.
+_SCHEMAS: dict[str, StructType] = {}
+
+
 class TableStore:
     """Stored tables under one root folder, each kept as numbered versions.
 
@@ -82,7 +87,6 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._schemas = {}  # of the versions written here, which then need no job to find theirs
 
     def _versions(self, name: str) -> list[str]:
         base = f"{self.root}/{name}"
@@ -108,12 +112,13 @@ class TableStore:
         return df.select(*columns) if columns else df
 
     def _open(self, path: str) -> DataFrame:
-        known = self._schemas.get(path)
-        return (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
+        if path not in _SCHEMAS:
+            _SCHEMAS[path] = self.spark.read.parquet(path).schema
+        return self.spark.read.schema(_SCHEMAS[path]).parquet(path)
 
     def _written(self, path: str, df: DataFrame) -> DataFrame:
         """The rows now stored at ``path``, in the column order of ``df``, which has just been written there."""
-        self._schemas.setdefault(path, df.schema)
+        _SCHEMAS.setdefault(path, df.schema)
         return self._open(path).select(*df.columns)
 
     def _next_path(self, name: str) -> str:
