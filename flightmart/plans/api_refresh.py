@@ -28,7 +28,7 @@ def staged_flights(pages: DataFrame) -> DataFrame:
     """Flight-status pages as staged flights: all layout columns, those that pages lack being NULL."""
     flat = api_json.flight_json_flatten(pages)
     have = {c: F.col(c) for c in flat.columns}
-    have["Flight_Number_Reporting_Airline"] = to_long(F.col("Flight_Number_Reporting_Airline"))
+    have["Flight_Number_Reporting_Airline"] = F.expr(to_long("Flight_Number_Reporting_Airline"))
     return flat.select(*[have.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in FLIGHT_LAYOUT])
 
 

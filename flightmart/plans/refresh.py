@@ -133,7 +133,7 @@ class Refresher:
             for d in left:
                 if mart_new.where(self._on_dates("date_key", [d])).isEmpty():
                     s.clear_partition("mart_delay_analysis", "date_key", d)
-        return read_tables(self.store)
+        return t  # the mart, the only table written since, hasn't been opened yet
 
     def audit(self, tables: dict[str, DataFrame]) -> bool:
         """Run all checks, store their report and the verdict, and return the verdict."""

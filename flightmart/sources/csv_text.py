@@ -93,17 +93,17 @@ def field_count(record: Column) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
-CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "quote": '"'}
+CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"', 'quote', '"')"""
 
 
-def _fields(record: Column, width: int) -> Column:
-    """The first ``width`` fields of a record, short records padded with NULL, as an array of one array.
+def _fields(record: str, width: int) -> Column:
+    """The first ``width`` fields of column ``record``, short records padded with NULL, as an array of one array.
 
     Exploding it keeps the optimizer from parsing the record again for every field.
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.array(F.from_csv(record, schema, CSV_OPTIONS))
-    return F.transform(parsed, lambda r: F.array(*[F.nullif(r[f"c{i}"], F.lit("")) for i in range(width)]))
+    fields = ", ".join(f"nullif(r.c{i}, '')" for i in range(width))
+    return F.expr(f"transform(array(from_csv({record}, '{schema}', {CSV_OPTIONS})), r -> array({fields}))")
 
 
 def parse_lines(lines: DataFrame, names: list[str], least_width: int = 0, skip_unclosed: bool = False) -> DataFrame:
@@ -118,51 +118,52 @@ def parse_lines(lines: DataFrame, names: list[str], least_width: int = 0, skip_u
     first = lines.where("line_no = 1").select("file_name", F.col("line").alias("header"))
     width, size = first.agg(F.max(field_count(F.col("header"))), F.count("*") * (8 * len(names) + 200)).first()
     width = max(width or 1, least_width)
-    wanted = F.array(*[F.lit(n) for n in names])
+    wanted = F.split(F.lit("\n".join(names)), "\n")
     headers = first.select(
         "file_name", field_count(F.col("header")).alias("header_fields"),
-        F.explode(_fields(F.col("header"), width)).alias("names"),
+        F.explode(_fields("header", width)).alias("names"),
     ).select("file_name", "header_fields", F.transform(wanted, lambda n: F.coalesce(F.array_position("names", n), F.lit(0))).alias("pos"))
     data = assemble_records(lines, skip_unclosed=skip_unclosed).where("record_no > 0")
     return data.join(F.broadcast(headers) if size <= SMALL_HEADERS else headers, "file_name", "left").select(
-        "*", F.explode(_fields(F.col("record"), width)).alias("fields"))
+        "*", F.explode(_fields("record", width)).alias("fields"))
 
 
-def field_by_pos(i: int) -> Column:
-    """The field under the ``i``-th requested name of :func:`parse_lines` (NULL if absent)."""
-    p = F.col("pos")[i]
-    return F.when(p > 0, F.get(F.col("fields"), (p - 1).cast("int")))
+# The rules for single fields are written as SQL text: a layout has over a hundred columns,
+# and one parsed expression for each is planned much faster than columns put together call by call.
 
 
-def field_at(i: int) -> Column:
-    """The ``i``-th field (from 0) of a parsed record, NULL beyond its end."""
-    return F.get(F.col("fields"), F.lit(i))
+def field_by_pos(i: int) -> str:
+    """SQL for the field under the ``i``-th requested name of :func:`parse_lines` (NULL if absent)."""
+    return f"get(fields, cast(pos[{i}] - 1 as int))"
 
 
-WHOLE_NUMBER = r"^\s*[+-]?\d+\s*$"
-NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+def field_at(i: int) -> str:
+    """SQL for the ``i``-th field (from 0) of a parsed record, NULL beyond its end."""
+    return f"get(fields, {i})"
 
 
-def to_long(text: Column) -> Column:
-    """Integer text, accepting '857' and '857.0'; anything else NULL."""
-    exact = F.when(text.rlike(NUMBER), text.try_cast("decimal(38,10)"))
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("long")).when(exact == F.floor(exact), exact.try_cast("long"))
+WHOLE_NUMBER = r"r'^\s*[+-]?\d+\s*$'"
+NUMBER = r"r'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
+ISO_DATE = r"r'^\d{4}-\d{2}-\d{2}$'"
 
 
-def to_double(text: Column) -> Column:
-    """A decimal number, with or without exponent; words such as NaN and Infinity and Java's suffixes are NULL."""
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+def to_long(text: str) -> str:
+    """SQL for integer text, accepting '857' and '857.0'; anything else NULL."""
+    exact = f"case when {text} rlike {NUMBER} then try_cast({text} as decimal(38,10)) end"
+    return (f"case when {text} rlike {WHOLE_NUMBER} then try_cast({text} as bigint) "
+            f"when {exact} = floor({exact}) then try_cast({exact} as bigint) end")
 
 
-def to_iso_date(text: Column) -> Column:
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), text.try_cast("date"))
+def to_double(text: str) -> str:
+    """SQL for a decimal number, with or without exponent; words such as NaN and Infinity and Java's suffixes are NULL."""
+    return f"case when {text} rlike {NUMBER} then try_cast({text} as double) end"
 
 
-def typed(text: Column, kind: str) -> Column:
-    if kind == "long":
-        return to_long(text)
-    if kind == "double":
-        return to_double(text)
-    if kind == "date":
-        return to_iso_date(text)
-    return text
+def to_iso_date(text: str) -> str:
+    return f"case when {text} rlike {ISO_DATE} then try_cast({text} as date) end"
+
+
+def typed(text: str, kind: str) -> str:
+    """SQL for ``text``, itself SQL, as a value of ``kind``."""
+    rules = {"long": to_long, "double": to_double, "date": to_iso_date}
+    return rules[kind](text) if kind in rules else text

@@ -18,15 +18,15 @@ def check_records(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_lines(lines, FLIGHT_COLUMNS, skip_unclosed=True).where("record != ''")
     n_fields = field_count(F.col("record"))
-    unreadable = F.size(F.filter(F.array(*[
-        field_by_pos(i).isNotNull() & typed(field_by_pos(i), kind).isNull()
-        for i, (_, kind) in enumerate(FLIGHT_LAYOUT) if kind != "string"]), lambda wrong: wrong))
+    unread = [f"{field_by_pos(i)} is not null and {typed(field_by_pos(i), kind)} is null"
+              for i, (_, kind) in enumerate(FLIGHT_LAYOUT) if kind != "string"]
+    unreadable = F.expr(f"size(filter(array({', '.join(unread)}), wrong -> wrong))")
     place = {name: i for i, name in enumerate(FLIGHT_COLUMNS)}
     kinds = dict(FLIGHT_LAYOUT)
     return parsed.select(
         "file_name", "record_no", "record", (n_fields < F.col("header_fields")).alias("short"),
         (n_fields > F.col("header_fields")).alias("long"), unreadable.alias("unreadable"),
-        *[typed(field_by_pos(place[k]), kinds[k]).alias(k) for k in FLIGHT_KEY],
+        *[F.expr(typed(field_by_pos(place[k]), kinds[k])).alias(k) for k in FLIGHT_KEY],
     ).withColumn("bad", F.col("short") | F.col("long") | (F.col("unreadable") > 0)).withColumn(
         "record", F.when(F.col("bad"), F.col("record")))
 

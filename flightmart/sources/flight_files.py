@@ -26,7 +26,7 @@ def select_files(lines: DataFrame, pattern: str) -> DataFrame:
 def records_as_text(lines: DataFrame, columns: list[str] = RAW_HEADER) -> DataFrame:
     """Every data record with each header column as written (quotes removed, empty as NULL)."""
     p = parse_lines(lines, columns)
-    return p.select("file_name", "record_no", *[field_by_pos(i).alias(c) for i, c in enumerate(columns)])
+    return p.selectExpr("file_name", "record_no", *[f"{field_by_pos(i)} as `{c}`" for i, c in enumerate(columns)])
 
 
 def conform_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAYOUT) -> DataFrame:
@@ -37,18 +37,18 @@ def conform_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAY
     valid number or ISO date becomes NULL.
     """
     p = parse_lines(lines, [n for n, _ in layout])
-    return p.select(
+    return p.selectExpr(
         "file_name", "record_no",
-        *[typed(field_by_pos(i), t).alias(n) for i, (n, t) in enumerate(layout)],
+        *[f"{typed(field_by_pos(i), t)} as `{n}`" for i, (n, t) in enumerate(layout)],
     )
 
 
 def positional_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAYOUT) -> DataFrame:
     """Records typed to ``layout`` by position: field i goes to column i; extra fields are dropped."""
     p = parse_lines(lines, [], len(layout))
-    return p.select(
+    return p.selectExpr(
         "file_name", "record_no",
-        *[typed(field_at(i), t).alias(n) for i, (n, t) in enumerate(layout)],
+        *[f"{typed(field_at(i), t)} as `{n}`" for i, (n, t) in enumerate(layout)],
     )
 
 

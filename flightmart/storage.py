@@ -142,14 +142,14 @@ class TableStore:
         return self._written(path, df)
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str],
-                             cluster_by: list[str] | None = None) -> DataFrame:
+                             cluster_by: list[str] | None = None) -> None:
         """Replace only the partitions present in ``df`` within the newest version."""
         path = self.current_path(name)
         if path is None:
-            return self.replace(name, df, partition_by, cluster_by)
+            self.replace(name, df, partition_by, cluster_by)
+            return
         w = self._writer(df, partition_by, cluster_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         w.parquet(path)
-        return self._written(path, df)
 
     def clear_partition(self, name: str, column: str, value) -> None:
         """Leave one partition of the newest version without rows.

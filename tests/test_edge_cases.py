@@ -292,7 +292,7 @@ def test_integer_text_conversion(spark):
         "9223372036854775807": (2**63 - 1, 2.0**63), "9223372036854775808": (None, 2.0**63), "1.5e2": (150, 150.0),
     }
     df = spark.createDataFrame([(t,) for t in known], "t string")
-    got = {r[0]: (r[1], r[2]) for r in df.select("t", csv_text.to_long(F.col("t")), csv_text.to_double(F.col("t"))).collect()}
+    got = {r[0]: (r[1], r[2]) for r in df.selectExpr("t", csv_text.to_long("t"), csv_text.to_double("t")).collect()}
     assert got == known
 
 
@@ -300,7 +300,7 @@ def test_columns_past_any_fixed_width_are_read(spark):
     names = [f"x{i}" for i in range(200)]
     rows = [("f", 1, ",".join(names)), ("f", 2, ",".join(map(str, range(200)))), ("g", 1, "x199"), ("g", 2, "7")]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
-    got = csv_text.parse_lines(lines, ["x199"]).select("file_name", csv_text.field_by_pos(0)).collect()
+    got = csv_text.parse_lines(lines, ["x199"]).selectExpr("file_name", csv_text.field_by_pos(0)).collect()
     assert sorted(map(tuple, got)) == [("f", "199"), ("g", "7")]
 
 
