@@ -24,10 +24,28 @@ HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 WORD = r"[A-Za-z0-9+/_-]{6,}"
 ASSIGNED_CHARS = 6
+RUN = 512
 # Printable ASCII characters from the space on; the models know no others.
 FIRST_CHAR, CHARS = 32, 96
 
 
+def _running(values: Column) -> Column:
+    """Running sums of an array.
+
+    Appending to an array copies it, so sums run within runs of RUN values, and
+    before that over the runs; a text with very many matches stays affordable.
+    """
+    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
+    sums = lambda array, start: F.aggregate(
+        array, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+    cut = lambda array: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(array) / RUN).cast("int")), lambda i: F.slice(array, i * RUN + 1, F.lit(RUN)))
+    total = lambda run: F.aggregate(run, F.lit(0), lambda a, n: a + n)
+    joined = lambda runs: let(sums(F.transform(runs, total), F.lit(0)), lambda starts: F.flatten(
+        F.transform(runs, lambda run, i: F.slice(sums(run, F.get(starts, i)), 2, RUN))))
+    return let(values, lambda array: let(cut(array), joined))
+
+
 def _spans(text: Column, pattern: str, kind: str, good=None) -> Column:
     """Matches of ``pattern`` as an array of (start, kind, end), in code points, end exclusive.
 
@@ -38,17 +56,17 @@ def _spans(text: Column, pattern: str, kind: str, good=None) -> Column:
     lengths = F.transform(
         F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match")),
         lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0)))
-    ends = F.aggregate(lengths, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+    ends = _running(lengths)
     number = F.lit(KINDS.index(kind) + 1)
 
     def located(e: Column) -> Column:
         return F.transform(found, lambda m, i: F.struct(
-            (F.get(e, i + 1) - F.length(m)).alias("start"), number.alias("kind"), F.get(e, i + 1).alias("end")))
+            (F.get(e, i) - F.length(m)).alias("start"), number.alias("kind"), F.get(e, i).alias("end")))
 
     spans = F.get(F.transform(F.array(ends), located), F.lit(0))
     if good is not None:
-        ok = good(text)
-        spans = F.filter(spans, lambda s, i: F.get(ok, i))
+        judged = F.arrays_zip(spans.alias("span"), good(text).alias("ok"))
+        spans = F.transform(F.filter(judged, lambda s: s["ok"]), lambda s: s["span"])
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
     return F.when(F.size(found) > 0, spans).otherwise(none)
 
@@ -82,14 +100,13 @@ def train(samples: DataFrame) -> list[float]:
     steps = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring("value", i, F.lit(2)))
     pairs = (
         samples.where("secret is not null and length(value) > 1")
-        .select("secret", F.explode(steps).alias("pair"))
+        .select("secret", F.explode(steps).alias("pair")).where(F.col("pair").rlike(r"^[\x20-\x7F]{2}$"))
         .groupBy("secret", "pair").count().collect()  # at most two rows per pair of characters
     )
     counts = {label: [[1] * CHARS for _ in range(CHARS)] for label in (True, False)}
     for secret, pair, n in pairs:
         a, b = (ord(c) - FIRST_CHAR for c in pair)
-        if 0 <= a < CHARS and 0 <= b < CHARS:
-            counts[secret][a][b] += n
+        counts[secret][a][b] += n
     return [
         math.log(r * sum(ordinary) / (o * sum(random)))
         for random, ordinary in zip(counts[True], counts[False], strict=True)

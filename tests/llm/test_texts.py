@@ -80,6 +80,16 @@ def test_secrets_of_the_rules_and_of_the_models(spark, docs, no_docs):
     assert secrets.find_secrets(docs, nothing).count() == len(TEXTS)
 
 
+def test_places_of_very_many_secrets_in_one_text(spark):
+    # Made-up keys, in numbers around the length of the runs that places are summed up in.
+    key = "AKIA" + "Z9" * 8
+    for n in (1, secrets.RUN - 1, secrets.RUN, 3000):
+        rows = spark.createDataFrame([(1, f"é {key}\n" * n)], "doc_id bigint, text string")
+        found = secrets.find_secrets(rows, [-1.0] * secrets.CHARS**2).first()
+        assert found.n_access == n
+        assert found.spans == ",".join(f"access:{23 * i + 2}:{23 * i + 22}" for i in range(n))
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     rows = [(i, "w " * (1 + i * 37 % 90), ["a", "b", None, "c"][min(3, i % 7)], "en", 1, *[None] * 9) for i in range(900)]
     found = source_mix.mix_copies(spark.createDataFrame(rows, SCHEMA), block_rows=40).collect()
