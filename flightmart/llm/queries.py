@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm import (
-    byte_bpe, exact_dedup, fingerprints, main_text, quality, secrets, simhash, source_mix, token_counts, web_archive,
+    byte_bpe, centroids, exact_dedup, fingerprints, hard_negatives, main_text, quality, secrets, shards, simhash,
+    source_mix, token_counts, web_archive,
 )
 
 TOKEN_LIMIT = 2048
@@ -92,3 +93,23 @@ def encoded_digests(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
 def article_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     return main_text.extract_main_text(table(spark, folder, "pages"), main_text.Extractor.train())
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in forty clusters, with distances to their centroids."""
+    return centroids.cluster(table(spark, folder, "embeddings"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    The labels of every seventh are moved on by one, as wrong labels are what such mining has to cope with.
+    """
+    at = lambda n: F.col("vec_id") % n == 0
+    label = F.when(at(7), (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, folder, "embeddings").withColumn("label", label), at(100))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among eight, and where it would lie among nine."""
+    return shards.assign_shards(table(spark, folder, "documents"))

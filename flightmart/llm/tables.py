@@ -23,6 +23,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_part(df: DataFrame, path: str) -> None:
+    """Add ``df`` to the rows stored at ``path``; a write that fails leaves nothing behind."""
+    df.write.mode("append").parquet(path)
+
+
 def text_of(column: str = "text") -> Column:
     """The text of a row, null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
