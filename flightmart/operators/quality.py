@@ -45,10 +45,10 @@ def bad_key_groups(table: DataFrame, key: str) -> DataFrame:
     return groups.agg(F.count_if((F.col("n") > 1) | F.col(key).isNull()).alias("errors"))
 
 
-def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
+def check_primary_keys(tables: dict[str, DataFrame], keys: list[tuple[str, str, str]] = PRIMARY_KEYS) -> DataFrame:
     parts = [
         _result(bad_key_groups(tables[t], k), check, t, F.col("errors"))
-        for check, t, k in PRIMARY_KEYS
+        for check, t, k in keys
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -56,23 +56,30 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _fact_row_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """One pass over the fact computing foreign-key, domain and emptiness counts."""
-    fact = tables["fact_flights"]
-    j = fact.select("flight_key", "distance_miles", *[c for _, c, _, _ in FOREIGN_KEYS])
+def _with_parents(tables: dict[str, DataFrame]) -> DataFrame:
+    """The fact's checked columns, and for each foreign key whether its parent row exists."""
+    j = tables["fact_flights"].select("flight_date", "flight_key", "distance_miles", *[c for _, c, _, _ in FOREIGN_KEYS])
     for check, child, parent, pkey in FOREIGN_KEYS:
         keys = tables[parent].select(F.col(pkey).alias(f"{check}_key")).distinct().withColumn(f"{check}_hit", F.lit(True))
         j = j.join(keys, F.col(child) == F.col(f"{check}_key"), "left")
-    aggs = [
+    return j
+
+
+def _row_errors() -> list:
+    """Rows that fail each row-level check."""
+    return [
         F.count_if(F.col(child).isNotNull() & F.col(f"{check}_hit").isNull()).alias(check)
         for check, child, _, _ in FOREIGN_KEYS
-    ]
-    aggs += [
+    ] + [
         F.count_if(F.col("flight_key").isNull()).alias("null_flight_key"),
         F.count_if(F.col("distance_miles") <= 0).alias("non_positive_distance"),
-        F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("fact_not_empty"),
     ]
-    return j.agg(*aggs)
+
+
+def _fact_row_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """One pass over the fact computing foreign-key, domain and emptiness counts."""
+    empty = F.when(F.count(F.lit(1)) == 0, 1).otherwise(0).alias("fact_not_empty")
+    return _with_parents(tables).agg(*_row_errors(), empty)
 
 
 def _unpivot_checks(counts: DataFrame, names: list[str]) -> DataFrame:
@@ -108,6 +115,28 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     return check_primary_keys(tables).unionByName(_unpivot_checks(_fact_row_checks(tables), ROW_CHECKS))
 
 
+def daily_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per flight date, the fact's rows, its repeated flight keys, and the rows that fail each row-level check.
+
+    A complete flight key holds its date, so the counts of single dates add up to those of the whole fact.
+    """
+    errors = [c for c, _, _, _ in FOREIGN_KEYS] + ["null_flight_key", "non_positive_distance"]
+    keys = _with_parents(tables).groupBy("flight_date", "flight_key").agg(F.count("*").alias("n"), *_row_errors())
+    return keys.groupBy("flight_date").agg(
+        F.sum("n").alias("rows"), F.count_if((F.col("n") > 1) & F.col("flight_key").isNotNull()).alias("repeated_keys"),
+        *[F.sum(e).alias(e) for e in errors])
+
+
+def report_from_counts(counts: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The report of :func:`quality_report`, with the fact's part added up from :func:`daily_counts`."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_CHECKS if c != "fact_not_empty"]
+    total = counts.agg(
+        *sums, F.when(F.coalesce(F.sum("rows"), F.lit(0)) == 0, 1).otherwise(0).alias("fact_not_empty"),
+        # All incomplete keys are one group.
+        (F.coalesce(F.sum("repeated_keys"), F.lit(0)) + F.when(F.sum("null_flight_key") > 0, 1).otherwise(0)).alias("pk_fact"))
+    return check_primary_keys(tables, PRIMARY_KEYS[:-1]).unionByName(_unpivot_checks(total, ["pk_fact", *ROW_CHECKS]))
+
+
 def verdict(report: DataFrame) -> DataFrame:
     """One row: whether every check in ``report`` passed, and how many did not."""
     return report.agg(

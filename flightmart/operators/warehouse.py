@@ -8,6 +8,9 @@ after the first carry groups, not flights.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,6 +191,24 @@ def airport_keys(airports_dim: DataFrame) -> DataFrame:
     return airports_dim.select("airport_key").distinct()
 
 
+def between_known_airports(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
+    keys = airport_keys(airports_dim)
+    s = staged.select(*STAGED_COLUMNS)
+    s = s.join(keys.withColumnRenamed("airport_key", "Origin"), "Origin", "left_semi")
+    return s.join(keys.withColumnRenamed("airport_key", "Dest"), "Dest", "left_semi").select(*STAGED_COLUMNS)
+
+
+def null_key_order() -> list:
+    """How flights with an incomplete key are ranked; the fact keeps the first."""
+    return [F.col("DepDelay").isNull().asc()] + ascending_nulls_last(STAGED_COLUMNS)
+
+
+def null_key_flights(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
+    """For each date, the first of the flights that have an incomplete key; the first of all these enters the fact."""
+    incomplete = reduce(or_, [F.col(k).isNull() for k in FLIGHT_KEY])
+    return keep_first_per_key(between_known_airports(staged.where(incomplete), airports_dim), ["FlightDate"], null_key_order())
+
+
 def fact_flights(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
     """Flights between known airports, one row per flight key, with surrogate keys.
 
@@ -196,23 +217,23 @@ def fact_flights(staged: DataFrame, airports_dim: DataFrame) -> DataFrame:
     rows collapse to one: the first that has ``DepDelay``, over the staged
     columns ascending with NULLs last. Only those rows are compared.
     """
-    keys = airport_keys(airports_dim)
-    s = staged.select(*STAGED_COLUMNS)
-    s = s.join(keys.withColumnRenamed("airport_key", "Origin"), "Origin", "left_semi")
-    s = s.join(keys.withColumnRenamed("airport_key", "Dest"), "Dest", "left_semi")
+    known = between_known_airports(staged, airports_dim)
+    incomplete = reduce(or_, [F.col(k).isNull() for k in FLIGHT_KEY])
+    return fact_rows(known.where(~incomplete).unionByName(
+        keep_first_per_key(known.where(incomplete), [F.lit(1)], null_key_order())))
+
+
+def fact_rows(flights: DataFrame) -> DataFrame:
+    """Staged flights in the columns of the fact."""
     flight_key = F.concat(
         F.col("Reporting_Airline"), F.lit("_"), F.col("Flight_Number_Reporting_Airline").cast("string"),
         F.lit("_"), F.col("Origin"), F.lit("_"), F.col("Dest"), F.lit("_"),
         F.date_format("FlightDate", "yyyyMMdd"),
     )
-    keyed = s.withColumn("flight_key", flight_key)
-    order = [F.col("DepDelay").isNull().asc()] + ascending_nulls_last(STAGED_COLUMNS)
-    best = keyed.where("flight_key is not null").unionByName(
-        keep_first_per_key(keyed.where("flight_key is null"), ["flight_key"], order))
     tail = strip_ws("Tail_Number")
     code = F.col("CancellationCode")
-    out = best.select(
-        "flight_key",
+    out = flights.select(
+        flight_key.alias("flight_key"),
         F.col("FlightDate").alias("flight_date"),
         F.col("Reporting_Airline").alias("carrier_key"),
         F.when(tail != "", tail).alias("aircraft_key"),

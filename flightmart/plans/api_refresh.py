@@ -101,8 +101,7 @@ def catch_up(refresher: Refresher, pages: DataFrame, payloads: DataFrame, run_lo
     loaded = [day for day, status, _, _ in runs if status == "success"]
     try:
         if loaded:
-            f_dates, w_dates = refresher.append(flights, weather.where(asked.isin(loaded)), LOAD)
-            refresher.audit(refresher.rebuild(f_dates, w_dates))
+            refresher.audit(refresher.rebuild(*refresher.append(flights, weather.where(asked.isin(loaded)), LOAD)))
     finally:
         if runs:
             now = dt.datetime.now(dt.timezone.utc)

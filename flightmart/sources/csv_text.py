@@ -88,8 +88,11 @@ def assemble_records(lines: DataFrame, block_lines: int = BLOCK_LINES, skip_uncl
 
 
 def field_count(record: Column) -> Column:
-    """Number of fields of a CSV record: its commas outside quotes, plus one."""
-    bare = F.regexp_replace(record, r'"(?:[^"]|"")*"', "")
+    """Number of fields of a CSV record: its commas outside quotes, plus one.
+
+    A doubled quote ends one quoted run and starts the next, which leaves the commas outside as they are.
+    """
+    bare = F.regexp_replace(record, r'"[^"]*"', "")
     return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
 
 
@@ -163,6 +166,26 @@ def to_iso_date(text: str) -> str:
     return f"case when {text} rlike {ISO_DATE} then try_cast({text} as date) end"
 
 
+def typed_columns(parsed: DataFrame, layout: list[tuple[str, str]], place: str) -> DataFrame:
+    """Records of :func:`parse_lines` with a typed column for each of ``layout``.
+
+    ``place`` is SQL for where the i-th column stands among the fields, from 0.
+    Fields of one type are converted together: a layout has over a hundred
+    columns, and planning a conversion for each takes longer than a day's file.
+    """
+    of_kind: dict[str, list[str]] = {}
+    for i, (name, kind) in enumerate(layout):
+        of_kind.setdefault(kind, []).append(str(i))
+    field = f"get(fields, cast({place} as int))"
+    arrays = ", ".join(
+        f"transform(transform(array({', '.join(numbers)}), i -> {field}), text -> {typed('text', kind)}) as `{kind}`"
+        for kind, numbers in of_kind.items())
+    columns = [f"v.`{kind}`[{of_kind[kind].index(str(i))}] as `{name}`" for i, (name, kind) in enumerate(layout)]
+    # Exploding keeps the optimizer from converting all fields again for every column.
+    return parsed.selectExpr("file_name", "record_no", f"explode(array(struct({arrays}))) as v").selectExpr(
+        "file_name", "record_no", *columns)
+
+
 def typed(text: str, kind: str) -> str:
     """SQL for ``text``, itself SQL, as a value of ``kind``."""
     rules = {"long": to_long, "double": to_double, "date": to_iso_date}

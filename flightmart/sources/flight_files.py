@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.schemas import FLIGHT_LAYOUT
-from flightmart.sources.csv_text import field_at, field_by_pos, parse_lines, typed
+from flightmart.sources.csv_text import field_by_pos, parse_lines, typed_columns
 
 RAW_HEADER = [n for n, _ in FLIGHT_LAYOUT] + ["Unnamed: 109"]
 SOURCE_COLUMN = "source_file"
@@ -36,20 +36,12 @@ def conform_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAY
     dropped. Integer text may be written 857 or 857.0; text that is not a
     valid number or ISO date becomes NULL.
     """
-    p = parse_lines(lines, [n for n, _ in layout])
-    return p.selectExpr(
-        "file_name", "record_no",
-        *[f"{typed(field_by_pos(i), t)} as `{n}`" for i, (n, t) in enumerate(layout)],
-    )
+    return typed_columns(parse_lines(lines, [n for n, _ in layout]), layout, "pos[i] - 1")
 
 
 def positional_flights(lines: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAYOUT) -> DataFrame:
     """Records typed to ``layout`` by position: field i goes to column i; extra fields are dropped."""
-    p = parse_lines(lines, [], len(layout))
-    return p.selectExpr(
-        "file_name", "record_no",
-        *[f"{typed(field_at(i), t)} as `{n}`" for i, (n, t) in enumerate(layout)],
-    )
+    return typed_columns(parse_lines(lines, [], len(layout)), layout, "i")
 
 
 def as_staged_raw(conformed: DataFrame, layout: list[tuple[str, str]] = FLIGHT_LAYOUT) -> DataFrame:

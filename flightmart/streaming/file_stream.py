@@ -39,9 +39,9 @@ def run_streaming_refresh(refresher: Refresher, landing: str, checkpoint: str, f
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         flights = ff.conform_flights(batch)
-        f_dates, _ = refresher.append(flights, None, f"stream-{batch_id:08d}")
-        if f_dates:
-            refresher.rebuild(f_dates, [])
+        touched = refresher.append(flights, None, f"stream-{batch_id:08d}")
+        if touched.flight_dates:
+            refresher.rebuild(*touched)
 
     q = (
         flight_file_stream(spark, landing, files_per_batch).writeStream

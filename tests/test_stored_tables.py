@@ -122,3 +122,35 @@ def test_one_planted_orphan_turns_the_verdict(spark, sf0001):
     changed = {name: n - before[name] for name, n in errors().items() if n != before[name]}
     assert set(changed.values()) == {1} and len(changed) == 2
     assert not quality.verdict(quality.quality_report(tables)).first()["passed"]
+
+
+def test_a_refresh_adds_up_the_audits_of_single_dates(spark, sf0001):
+    inputs = small_inputs(spark, sf0001)
+    store = built(spark, inputs, "daily_audits")
+    refresher = Refresher(spark, store, inputs)
+    # Flights of a known date and a new one: a distance of 0, an unknown number, and a code that no carrier has.
+    template = inputs.flights.where("FlightDate = '2026-01-02' and Cancelled = 0").limit(40)
+    odd = [template.withColumns(change) for change in (
+        {"Distance": F.lit(0.0), "Flight_Number_Reporting_Airline": F.col("Flight_Number_Reporting_Airline") + 90_000},
+        {"Flight_Number_Reporting_Airline": F.lit(None).cast("long"), "FlightDate": F.lit(dt.date(2026, 8, 1))},
+        {"Reporting_Airline": F.lit(""), "FlightDate": F.lit(dt.date(2026, 8, 1))})]
+    for number, rows in enumerate(odd):
+        assert not refresher.audit(refresher.rebuild(*refresher.append(rows, None, f"odd-{number}")))
+        report = [tuple(r) for r in store.read("quality_report").collect()]
+        assert_same_rows(report, [tuple(r) for r in quality.quality_report(wb.read_tables(store)).collect()])
+    errors = {check: n for check, _, n, _ in report}
+    assert errors["non_positive_distance"] > 0 and errors["null_flight_key"] == 1 and errors["fk_carrier"] > 0
+
+
+def test_a_load_that_comes_again_with_fewer_rows_takes_the_others_away(spark, sf0001):
+    inputs = small_inputs(spark, sf0001)
+    store = built(spark, inputs, "again")
+    refresher = Refresher(spark, store, inputs)
+    day = lambda text: F.lit(dt.date.fromisoformat(text))
+    some = inputs.flights.where("FlightDate = '2026-01-03'").withColumn("Tail_Number", F.lit("NEW1"))
+    full = some.withColumn("FlightDate", day("2026-09-01")).unionByName(some.withColumn("FlightDate", day("2026-09-02")))
+    less = full.where("Reporting_Airline != 'DL'")
+    for rows in (full, full, less):
+        refresher.rebuild(*refresher.append(rows, None, "load"))
+    inputs.flights = inputs.flights.unionByName(less)
+    same_tables(store, built(spark, inputs, "again_full"))
