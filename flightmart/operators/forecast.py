@@ -60,18 +60,21 @@ def delay_forecast(described: DataFrame, cutoff: dt.date) -> DataFrame:
     ``described`` is the stored result of :func:`described_flights`. The last
     quarter of the learning days teaches how much each feature says, with
     shares taken from the days before; so no flight is described by its own
-    delay. Scored flights get shares from all learning days.
+    delay. Scored flights get shares from all learning days. If that quarter
+    lacks late or punctual flights, every flight gets the past share of late ones.
     """
     known = described.where((F.col("FlightDate") < F.lit(cutoff)) & F.col("late").isNotNull())
     later = described.where(F.col("FlightDate") >= F.lit(cutoff))
     first, last = known.agg(F.min("FlightDate"), F.max("FlightDate")).first()
-    if first is None or known.select("late").distinct().count() < 2:
-        share = known.agg(F.coalesce(F.avg(F.col("late").cast("double")), F.lit(0.5))).first()[0]
+    turn = first + (last - first) * 3 / 4 if first else cutoff
+    lesson, past = known.where(F.col("FlightDate") > F.lit(turn)), known.where(F.col("FlightDate") <= F.lit(turn))
+    if lesson.select("late").distinct().count() < 2:
+        # Too short or one-sided a history to learn from. No chance is taken for 0 or 1.
+        share = known.agg((F.count_if("late") + 1) / (F.count("*") + 2)).first()[0]
         return later.select(*FLIGHT_KEY, "late", F.lit(share).alias("probability"))
-    turn = first + (last - first) * 3 / 4
     inputs = [f"{name}_odds" for name in _groups()] + WEATHER
     vectors = VectorAssembler(inputCols=inputs, outputCol="features")
-    lesson = _with_shares(known.where(F.col("FlightDate") > F.lit(turn)), known.where(F.col("FlightDate") <= F.lit(turn)))
+    lesson = _with_shares(lesson, past)
     fit = LogisticRegression(labelCol="label", regParam=0.001, maxIter=30).fit(
         vectors.transform(lesson.withColumn("label", F.col("late").cast("double"))))
     return fit.transform(vectors.transform(_with_shares(later, known))).select(

@@ -142,7 +142,11 @@ def manufacture_year(key):
 
 
 def dim_aircraft(flights: DataFrame) -> DataFrame:
-    """One row per trimmed tail number, with placeholder make, model and age."""
+    """One row per trimmed tail number, with placeholder make, model and age.
+
+    The warehouse passes its deduplicated flights: a tail that only a dropped
+    duplicate carries is no aircraft of any flight in the fact, and gets no row.
+    """
     tails = flights.select(strip_ws("Tail_Number").alias("aircraft_key"), "Reporting_Airline").where(
         present("aircraft_key")
     )

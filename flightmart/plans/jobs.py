@@ -372,9 +372,9 @@ def check_not_empty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All audits of the warehouse; the report and its verdict are stored beside the warehouse's tables."""
-    store = stored_warehouse(spark, folder)
-    report = store.replace("quality_report", qa.quality_report(read_tables(store)))
+    """All audits of the warehouse; each call stores its report and verdict in a folder of its own."""
+    store = TableStore(spark, new_run_dir(spark, "quality_report"))
+    report = store.replace("quality_report", qa.quality_report(_tables(spark, folder)))
     store.replace("quality_verdict", qa.verdict(report))
     return report
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flightmart.functions.exprs import number_rows
 from flightmart.operators import analytics as an, fleet, profiling as pf, search as se, warehouse as wh
 from flightmart.plans import warehouse_build as wb
+from flightmart.plans.file_ledger import ledger_of, reported_flights
 from flightmart.plans.refresh import Refresher, daily_refresh as refresh_day, latest_daily_file_day
 from flightmart.schemas import FLIGHT_COLUMNS, FLIGHT_KEY
 from flightmart.sources import api_json, flight_files as ff, sinks
@@ -65,27 +66,34 @@ def api_daily_ingest(spark: SparkSession, folder: str, day: dt.date | None = Non
     store = TableStore(spark, new_run_dir(spark, "api_daily_ingest"))
     pages = land.flight_pages
     d = day or pages.agg(F.max("request_date")).first()[0]
-    flights = api_json.flight_json_flatten(pages.where(F.col("request_date") == F.lit(d)))
-    req = land.weather_payloads.where((F.col("start_date") == F.lit(d)) & (F.col("end_date") == F.lit(d)))
-    weather = api_json.weather_json_flatten(req)
-    stamp = d.isoformat()
-    flights.write.options(**sinks.CSV_WRITE).mode("errorifexists").csv(f"{store.root}/export/flights_{stamp}")
-    api_json.weather_as_staged(weather).write.options(**sinks.CSV_WRITE).mode("errorifexists").csv(
-        f"{store.root}/export/weather_{stamp}"
-    )
-    f_rows = store.append("stg_flights_api", flights)
-    w_rows = store.append("stg_weather_api", weather)
     store.replace("etl_execution_logs", land.run_log)
-    store.append("etl_execution_logs", sinks.run_log_row(spark, dt.datetime.now(dt.timezone.utc), "scheduled"))
+    try:
+        flights = api_json.flight_json_flatten(pages.where(F.col("request_date") == F.lit(d)))
+        req = land.weather_payloads.where((F.col("start_date") == F.lit(d)) & (F.col("end_date") == F.lit(d)))
+        weather = api_json.weather_json_flatten(req)
+        stamp = d.isoformat()
+        flights.write.options(**sinks.CSV_WRITE).mode("errorifexists").csv(f"{store.root}/export/flights_{stamp}")
+        api_json.weather_as_staged(weather).write.options(**sinks.CSV_WRITE).mode("errorifexists").csv(
+            f"{store.root}/export/weather_{stamp}"
+        )
+        f_rows = store.append("stg_flights_api", flights)
+        w_rows = store.append("stg_weather_api", weather)
+    finally:
+        # A run that fails is logged too.
+        store.append("etl_execution_logs", sinks.run_log_row(spark, dt.datetime.now(dt.timezone.utc), "scheduled"))
     return spark.createDataFrame([("flights", f_rows.count()), ("weather", w_rows.count())], "kind string, rows bigint")
 
 
 def ingestion_timeline(spark: SparkSession, folder: str, since: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
-    """Each logged run with that day's staged flight count, plus a scheduled row for unlogged flight days."""
+    """Each logged run with that day's staged flight count, plus a scheduled row for unlogged flight days.
+
+    Flight files are read once; later calls find their flights in the ledger.
+    """
     land = Landed(spark, folder)
     # Deduplication keeps one row per flight key, so distinct keys give its counts.
     recent = lambda flights: flights.select(*FLIGHT_KEY).where(F.col("FlightDate") >= F.lit(since))
-    keys = recent(land.flight_records).unionByName(recent(ff.conform_flights(land.flight_files))).distinct()
+    keys = recent(land.flight_records).unionByName(
+        recent(reported_flights(ledger_of(spark, folder), land.flight_files))).distinct()
     counts = keys.groupBy(
         F.date_format("FlightDate", "yyyy-MM-dd").alias("fdate")
     ).agg(F.count(F.lit(1)).alias("flight_count"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightmart.operators import calendar, warehouse as wh
 from flightmart.schemas import FLIGHT_COLUMNS
 from flightmart.sources.landed import Landed, table_path
-from flightmart.storage import TableStore, file_states, shared_root
+from flightmart.storage import TableStore, file_states, new_run_dir, read_note, shared_root, write_note
 
 WAREHOUSE_TABLES = [
     "stg_flights", "dim_airport", "dim_date", "dim_weather", "dim_carrier", "dim_aircraft",
@@ -132,15 +132,18 @@ def stored_warehouse(spark: SparkSession, folder: str) -> TableStore:
 
     Its place in the shared folder follows from the paths, sizes and times of
     the landed files. So later sessions find it, and changed files lead to a
-    new one.
+    new one. Each build has a folder of its own, which is named at that place
+    when all is stored: of two sessions that build at once, neither disturbs the other.
     """
     names = ["flight_records", "weather_daily", "airport_catalog", "runway_catalog", "alt_airports", "airline_catalog"]
     files = [line for name in names for line in file_states(spark, table_path(folder, name))]
-    place = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    store = TableStore(spark, f"{shared_root(spark)}/flightmart/warehouse-{place}")
-    if not store.exists(INPUT_STATE):
-        open_warehouse(spark, store, WarehouseInputs.from_landed(Landed(spark, folder)))
-    return store
+    place = f"{shared_root(spark)}/flightmart/warehouse-{hashlib.sha256(chr(10).join(files).encode()).hexdigest()[:16]}.txt"
+    root = read_note(spark, place)
+    if root is None:
+        root = new_run_dir(spark, "warehouse")
+        build_warehouse(spark, WarehouseInputs.from_landed(Landed(spark, folder)), TableStore(spark, root))
+        write_note(spark, place, root)
+    return TableStore(spark, root)
 
 
 def stored_wide_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,20 @@ def test_later_delays_change_no_probability(spark, sf001):
     assert results[0] == results[1] and len(results[0]) == staged.where(after).count()
 
 
-def test_without_late_flights_in_the_past_all_get_the_same(spark, sf0001):
+def test_short_and_one_sided_histories_give_all_flights_the_past_share(spark, sf0001):
     land = Landed(spark, sf0001)
-    described = forecast.described_flights(land.flight_records.where("DepDelay <= 0"), wh.dim_weather(land.weather_daily))
-    assert {r.probability for r in forecast.delay_forecast(described, CUTOFF).collect()} == {0.0}
-    assert {r.probability for r in forecast.delay_forecast(described, dt.date(2025, 1, 1)).collect()} == {0.5}
+    weather = wh.dim_weather(land.weather_daily)
+    chances = lambda flights, cutoff: {r.probability for r in forecast.delay_forecast(
+        forecast.described_flights(flights, weather), cutoff).collect()}
+    flights = land.flight_records.where("DepDelay is not null")
+    punctual = flights.where("DepDelay <= 0")
+    n = punctual.where(F.col("FlightDate") < F.lit(CUTOFF)).count()
+    assert chances(punctual, CUTOFF) == {1 / (n + 2)}
+    assert chances(flights, dt.date(2025, 1, 1)) == {0.5}
+    one_day = flights.where("FlightDate = '2026-04-30' or FlightDate >= '2026-05-01'")
+    late, n = (one_day.where("FlightDate = '2026-04-30'").where(w).count() for w in ("DepDelay > 15", "true"))
+    assert chances(one_day, CUTOFF) == {(late + 1) / (n + 2)}
+    # Late flights early on, none in the last quarter of the history.
+    calm = flights.where("FlightDate < '2026-03-01' or DepDelay <= 0 or FlightDate >= '2026-05-01'")
+    (chance,) = chances(calm, CUTOFF)
+    assert 0 < chance < 1
