@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 # Elements whose content is never text of the page.
@@ -17,10 +19,14 @@ BLOCKS = frozenset(
 # An opening tag ends an open element of its own group, up to the nearest element that can hold one.
 GROUPS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "td": ("td", "th"),
           "th": ("td", "th"), "tr": ("tr", "td", "th"), "tbody": ("thead", "tbody", "tr", "td", "th")}
+CELLS = ("td", "th", "table")
+TABLE_PARTS = frozenset("table tr tbody thead tfoot".split())
 HOLDERS = frozenset("ul ol menu dl select table html body".split())
 
+# A tag or quote that nothing closes reaches to the end of the page, as in browsers.
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*+>", re.S)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -52,6 +58,8 @@ def read(text: str) -> Page:
     """Read a page. Takes one pass; anything that isn't a tag is text."""
     page = Page()
     stack = [("html", 0)]  # open elements with the node that each belongs to
+    places = defaultdict(list, html=[0])  # where each tag stands in the stack; closing one needs no search
+    open_blocks = [0]
     block, links, unseen, at, size = 0, 0, 0, 0, len(text)
 
     def close(index: int) -> None:
@@ -59,9 +67,15 @@ def read(text: str) -> Page:
         for tag, _ in stack[index:]:
             links -= tag == "a"
             unseen -= tag in UNSEEN
-            block += tag in BLOCKS
+            if tag in BLOCKS:
+                block += 1
+                open_blocks.pop()
+            places[tag].pop()
         del stack[index:]
 
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[tag][-1] for tag in tags if places[tag]), default=-1)
+
     while at < size:
         found = TAG.search(text, at) if (start := text.find("<", at)) >= 0 else None
         end = found.start() if found else size
@@ -74,24 +88,20 @@ def read(text: str) -> Page:
             continue
         tag = found[2].lower()
         if found[1]:
-            for index in range(len(stack) - 1, 0, -1):
-                if stack[index][0] == tag:
-                    close(index)
-                    break
-                if stack[index][0] in ("td", "th", "table") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                    break
+            index = innermost((tag,))
+            if index > 0 and (tag in TABLE_PARTS or index >= innermost(CELLS)):
+                close(index)
             continue
         if tag in ("html", "body"):
             continue
         if tag in BLOCKS:
             block += 1
-            for index in range(len(stack) - 1, 0, -1):
-                if stack[index][0] == "p" or tag in GROUPS and stack[index][0] in GROUPS[tag]:
+            if tag in GROUPS:
+                ended = (*GROUPS[tag], "p")
+                while (index := innermost(ended)) > innermost(HOLDERS):
                     close(index)
-                    if tag not in GROUPS:
-                        break
-                elif stack[index][0] in (HOLDERS if tag in GROUPS else BLOCKS):
-                    break
+            elif stack[open_blocks[-1]][0] == "p":
+                close(open_blocks[-1])
         if tag in VOID:
             if tag == "br" and not unseen:
                 page.pieces.append((block, stack[-1][1], False, " "))
@@ -100,6 +110,9 @@ def read(text: str) -> Page:
         if tag in BLOCKS or NAMES.search(found[3]):
             page.nodes.append(Node(tag, node, page.nodes[node].depth + 1, found[3]))
             node = len(page.nodes) - 1
+        places[tag].append(len(stack))
+        if tag in BLOCKS:
+            open_blocks.append(len(stack))
         stack.append((tag, node))
         links += tag == "a"
         unseen += tag in UNSEEN

@@ -115,6 +115,11 @@ def copy_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`copy_groups` drops; rows without a doc_id stay."""
-    dropped = copy_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows that :func:`copy_groups` drops.
+
+    Rows are told apart by id and text, so a text stays if another one with the same id is a copy.
+    """
+    bare = F.sha2(F.regexp_replace(text_of(), WHITE, ""), 256)
+    dropped = stored(copy_groups(docs).where("not kept").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_sha256").alias("gone_text")).distinct(), "dropped")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["gone_id"]) & (bare == dropped["gone_text"]), "left_anti")

@@ -1,10 +1,9 @@
-"""Document fingerprints that keep every shingle hash below a fixed threshold.
+"""Document fingerprints that keep every shingle hash below a fixed fraction of all hashes.
 
 The size of such a sketch follows the size of its text, so sketches of very
 unequal documents still compare, and sketches of parts merge into the sketch
-of the whole. Short texts would keep nothing below the threshold; they raise
-it to their own LEAST-th smallest hash, or to the top if they have fewer. Two
-sketches compare below the lower of their thresholds, where both are complete.
+of the whole. The smallest hash stays in any case: texts of a few words, none
+of whose hashes may lie below the threshold, then compare by that one.
 """
 
 from __future__ import annotations
@@ -15,9 +14,8 @@ from pyspark.sql import functions as F
 from flightmart.llm.tables import WORD, text_of
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 16
-LEAST = 64
-LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+FRACTION = 1 / 4
+LOWEST = -(1 << 63)
 
 
 def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
@@ -35,49 +33,35 @@ def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
     return _let(hashes, runs)
 
 
-def sketch(text: Column, fraction: float = FRACTION, least: int = LEAST, words: int = SHINGLE_WORDS) -> Column:
-    """The fingerprint of a text: struct(top, hashes), hashes sorted, complete up to and including ``top``."""
-    fixed = LOWEST + int(fraction * 2**64)
+def sketch(text: Column, fraction: float = FRACTION, words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of a text: its sorted hashes below the threshold; none if it has no words."""
+    return _let(shingle_hashes(text, words), lambda h: F.array_sort(F.array_distinct(_below(h, fraction))))
 
-    def keep(h: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(h, lambda x: x <= fixed)))
-        all_ = F.slice(F.array_sort(F.array_distinct(h)), 1, least)
-        few = lambda a: F.struct(
-            F.when(F.size(a) < least, F.lit(HIGHEST)).otherwise(F.element_at(a, -1)).alias("top"), a.alias("hashes"))
-        enough = lambda a: F.when(F.size(a) >= least, F.struct(F.lit(fixed).alias("top"), a.alias("hashes")))
-        return F.coalesce(_let(low, enough), _let(all_, few))
 
-    return _let(shingle_hashes(text, words), keep)
+def _below(hashes: Column, fraction: float) -> Column:
+    top = LOWEST + int(fraction * 2**64)
+    return _let(F.greatest(F.lit(top), F.array_min(hashes)), lambda top: F.filter(hashes, lambda x: x <= top))
 
 
-def merged(a: Column, b: Column) -> Column:
+def merged(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """The sketch of two texts' shingles together."""
-    top = F.least(a["top"], b["top"])
-    return F.struct(top.alias("top"), F.array_sort(F.filter(F.array_union(a["hashes"], b["hashes"]), lambda x: x <= top)).alias("hashes"))
-
-
-def _shared(a: Column, b: Column) -> tuple[Column, Column, Column]:
-    top = F.least(a["top"], b["top"])
-    below = lambda s: F.size(F.filter(s["hashes"], lambda x: x <= top))
-    return F.size(F.filter(F.array_intersect(a["hashes"], b["hashes"]), lambda x: x <= top)), below(a), below(b)
+    return F.array_sort(_let(F.array_union(a, b), lambda h: _below(h, fraction)))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of common shingles among all of both texts, 0 to 1; equal sketches have 1."""
-    both, in_a, in_b = _shared(a, b)
-    union = in_a + in_b - both
-    return F.when(a["hashes"] == b["hashes"], F.lit(1.0)).when(union == 0, F.lit(0.0)).otherwise(both / union)
+    both = F.size(F.array_intersect(a, b))
+    return F.when(a == b, F.lit(1.0)).otherwise(both / (F.size(a) + F.size(b) - both))
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the shingles of ``a`` that ``b`` has too, 0 to 1; equal sketches have 1."""
-    both, in_a, _ = _shared(a, b)
-    return F.when(a["hashes"] == b["hashes"], F.lit(1.0)).when(in_a == 0, F.lit(0.0)).otherwise(both / in_a)
+    return F.when(a == b, F.lit(1.0)).when(F.size(a) == 0, F.lit(0.0)).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
 def as_text(s: Column) -> Column:
-    """A sketch as text: the threshold, then the hashes, in base 16."""
-    return F.lower(F.concat(F.hex(s["top"]), F.lit(":"), F.array_join(F.transform(s["hashes"], lambda x: F.hex(x)), "")))
+    """A sketch as text: its hashes in base 16."""
+    return F.lower(F.array_join(F.transform(s, lambda x: F.lpad(F.hex(x), 16, "0")), ""))
 
 
 def _let(value: Column, body) -> Column:

@@ -1,13 +1,16 @@
 """Document quality by co-training two views.
 
-One classifier sees only the content of a text, the other only what is known
-about the page: source, language and length. Both start from the labelled
-documents. In each round, each marks the unlabelled documents that it is sure
-of, and the other learns from them. A last, small model weighs both scores on
-labelled documents that neither has seen, which calibrates them: a view that
+One classifier sees only the text: its words, pairs of neighbouring words and
+runs of three bytes. The other sees only what is known about the page: source,
+language and length. Both start from the labelled documents. In each round,
+each marks all the unlabelled documents that it is sure of, and the other
+learns from them. At last, a small model weighs both views' scores on labelled
+documents that neither has learned from, which calibrates them: a view that
 says nothing gets no weight.
 
-Models are fitted on bounded samples; all documents are scored.
+The views count how often each feature occurs in good and in bad documents.
+Counts add up, so every document of the corpus can teach, in tasks that return
+one row per feature; no text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,47 +21,38 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.tables import stored, text_of
-
-CONTENT = 10
-BUCKETS = 32
-MARKS = b"!\"#$%&*+/<=>@[\\]^_`{|}~"
-CLOSING = frozenset("!#$%&*|")
-
-
-def content_view(text: str) -> list[float]:
-    """What a text looks like: shares of characters, and how its words repeat."""
-    data = text.encode()
-    n = max(1, len(data))
-    counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
-    words = text.split()
-    m = max(1, len(words))
-    repeats = sum(a == b for a, b in zip(words, words[1:]))
-    return [
-        counts[65:91].sum() / n,
-        counts[48:58].sum() / n,
-        counts[list(MARKS)].sum() / n,
-        counts[10] / n,
-        np.log1p(len(words)),
-        np.log1p(len(data) / m),
-        len(set(words)) / m,
-        repeats / m,
-        sum(not w[0].isalnum() for w in words) / m,
-        sum(w[-1] in CLOSING for w in words) / m,
-    ]
-
-
-def page_view(source: list, lang: list, n_chars: np.ndarray) -> np.ndarray:
-    """What is known about a page: its source and language, hashed to buckets, and its length."""
-    out = np.zeros((len(source), 2 * BUCKETS + 1))
-    for i, (s, l) in enumerate(zip(source, lang, strict=True)):
-        out[i, zlib.crc32((s or "").encode()) % BUCKETS] = 1
-        out[i, BUCKETS + zlib.crc32((l or "").encode()) % BUCKETS] = 1
-    out[:, -1] = np.log1p(np.maximum(np.nan_to_num(n_chars), 0))
-    return out
+from flightmart.llm.tables import stored, text_of, without
+from flightmart.llm.words import Memo
+
+# Features of each kind are numbered by a hash.
+BUCKETS = 1 << 14
+KINDS = 3
+PART_CHARS = 1 << 20
+HASHES = Memo(lambda word: zlib.crc32(word.encode()))
+RESULT = "doc_id bigint, text_hash bigint, content_score double, page_score double, score double, kept boolean"
+
+
+def content_features(text: str) -> Iterator[np.ndarray]:
+    """Numbers of the features of a text; a long one comes in parts.
+
+    Pairs of words are numbered by the difference of their hashes, so a word
+    that is repeated looks the same whatever it is.
+    """
+    for start in range(0, max(1, len(text)), PART_CHARS):
+        part = text[start : start + PART_CHARS]
+        words = np.array([HASHES[w] for w in part.split()], np.int64)
+        data = np.frombuffer(part.encode(), np.uint8).astype(np.int64)
+        runs = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * 2_654_435_761 >> 16
+        yield np.concatenate([words % BUCKETS, np.diff(words) % BUCKETS + BUCKETS, runs % BUCKETS + 2 * BUCKETS])
+
+
+def page_features(source: str | None, lang: str | None, n_chars: int | None) -> Iterator[np.ndarray]:
+    """Numbers of a page's source, language and magnitude of length."""
+    known = (source or "", lang or "", str(max(0, n_chars or 0).bit_length()))
+    yield np.array([zlib.crc32(v.encode()) % BUCKETS + kind * BUCKETS for kind, v in enumerate(known)])
 
 
 @dataclass
@@ -90,107 +84,161 @@ class Logistic:
 
 
 @dataclass
-class CoTrained:
-    """Both views' models, the model that weighs them, and the score from which a document is kept."""
-
-    content: Logistic
-    page: Logistic
-    both: Logistic
-    least: float
-
-    def scores(self, content: np.ndarray, page: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        a, b = self.content.logit(content), self.page.logit(page)
-        odds = self.both.logit(np.column_stack([a, b]))
-        return tuple(1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (a, b, odds))
+class View:
+    """What each feature says for a document being good, and a model that weighs the kinds of features."""
 
+    odds: np.ndarray
+    weigh: Logistic | None = None
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, pool: tuple[np.ndarray, np.ndarray],
-             rounds: int, sure: float, most_lost: float) -> CoTrained:
-    """Fit both views. ``pool`` holds the views of unlabelled documents.
-
-    Every fourth labelled document is held out to weigh the views and to set
-    the limit, which at most ``most_lost`` of the good ones among them miss.
-    """
-    held = np.arange(len(labels)) % 4 == 3
-    taught = [[(view[~held], labels[~held])] for view in views]
-    free = np.ones(len(pool[0]), bool)
-    models = [Logistic.fit(*parts[0]) for parts in taught]
-    for _ in range(rounds):
-        odds = np.log(sure / (1 - sure))
-        said = [model.logit(view) for model, view in zip(models, pool, strict=True)]
-        certain = [free & (np.abs(s) >= odds) for s in said]
-        # Where both are sure and disagree, neither teaches the other.
-        clash = certain[0] & certain[1] & ((said[0] > 0) != (said[1] > 0))
-        for teacher, learner in ((0, 1), (1, 0)):
-            chosen = certain[teacher] & ~clash
-            taught[learner].append((pool[learner][chosen], (said[teacher][chosen] > 0).astype(float)))
-        free &= ~(certain[0] | certain[1]) | clash
-        models = [Logistic.fit(*(np.concatenate(x) for x in zip(*parts, strict=True))) for parts in taught]
-    seen = np.column_stack([model.logit(view[held]) for model, view in zip(models, views, strict=True)])
-    both = Logistic.fit(seen, labels[held])
-    good = both.logit(seen[labels[held] == 1])
-    least = 1 / (1 + np.exp(-np.quantile(good, most_lost))) if len(good) else 0.5
-    return CoTrained(*models, both, min(0.5, float(least)))
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_unlabelled: int = 20_000,
-                  rounds: int = 3, sure: float = 0.99, most_lost: float = 0.001) -> DataFrame:
+    @classmethod
+    def learn(cls, counts: np.ndarray) -> View:
+        """``counts`` of each feature in bad and in good documents."""
+        shares = (counts + 1).reshape(2, KINDS, BUCKETS)
+        shares = shares / shares.sum(axis=2, keepdims=True)
+        return cls(np.log(shares[1] / shares[0]).ravel())
+
+    def means(self, parts: Iterator[np.ndarray]) -> np.ndarray:
+        """The mean of each kind of features of a document."""
+        total, count = np.zeros(KINDS), np.zeros(KINDS)
+        for found in parts:
+            kind = found // BUCKETS
+            total += np.bincount(kind, self.odds[found], KINDS)
+            count += np.bincount(kind, minlength=KINDS)
+        return total / np.maximum(1, count)
+
+
+def _features(row: dict) -> tuple[Iterator[np.ndarray], Iterator[np.ndarray]]:
+    return content_features(row["text"]), page_features(row["source"], row["lang"], row["n_chars"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        names, columns = batch.schema.names, batch.columns
+        for values in zip(*columns, strict=True):
+            yield {name: value.as_py() for name, value in zip(names, values, strict=True)}
+
+
+def _counted(docs: DataFrame, marks) -> np.ndarray:
+    """Feature counts by view and by whether a document is good; ``marks`` says that of a row, for each view, or None."""
+    size = KINDS * BUCKETS
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(4 * size, np.int64)
+        waiting, n_waiting = [], 0
+        for row in _rows(batches):
+            for view, (good, parts) in enumerate(zip(marks(row), _features(row), strict=True)):
+                for found in parts if good is not None else ():
+                    waiting.append(found + (2 * view + int(good)) * size)
+                    n_waiting += len(found)
+            if n_waiting > PART_CHARS:
+                total += np.bincount(np.concatenate(waiting), minlength=len(total))
+                waiting, n_waiting = [], 0
+        flat = total + (np.bincount(np.concatenate(waiting), minlength=len(total)) if waiting else 0)
+        used = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(flat[used])], ["feature", "n"])
+
+    found = docs.mapInArrow(counts, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    total = np.zeros(4 * size)
+    total[found["feature"]] = found["n"]
+    return total.reshape(2, 2, size)
+
+
+def _fitted(counts: np.ndarray, weighing: DataFrame) -> tuple[list[View], np.ndarray, np.ndarray]:
+    """Both views; documents that the counts lack weigh the kinds of features. Also what the views say of these, and their labels."""
+    views = [View.learn(c) for c in counts]
+
+    def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            both = np.concatenate([view.means(parts) for view, parts in zip(views, _features(row), strict=True)])
+            yield pa.RecordBatch.from_arrays([pa.array([float(row["quality"])]), pa.array([both.tolist()])], ["quality", "means"])
+
+    known = sorted(weighing.mapInArrow(means, "quality double, means array<double>").collect())  # a short row for each
+    labels, seen = np.array([r["quality"] for r in known]), np.array([r["means"] for r in known])
+    said = []
+    for view, own in zip(views, (seen[:, :KINDS], seen[:, KINDS:]), strict=True):
+        view.weigh = Logistic.fit(own, labels)
+        said.append(view.weigh.logit(own))
+    return views, np.column_stack(said), labels
+
+
+def _logits(views: list[View], row: dict) -> np.ndarray:
+    return np.array([view.weigh.logit(view.means(parts)[None])[0] for view, parts in zip(views, _features(row), strict=True)])
+
+
+def _chance(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_weighing: int = 2_000,
+                  rounds: int = 2, sure: float = 0.99, most_lost: float = 0.001) -> DataFrame:
     """Score every document and say whether it is good enough to keep.
 
     ``docs`` has doc_id, text, source, lang and n_chars, ``labels`` has doc_id
-    and quality (1 good, 0 bad); other columns are ignored. At most
-    ``most_labelled`` and ``most_unlabelled`` documents, chosen by the hash of
-    their doc_id, are used to fit the models. Returns a row per row of
-    ``docs``: doc_id, content_score, page_score, score (all 0 to 1, 1 is good)
-    and kept. Null texts count as empty, null source and lang as a value of
-    their own. If the labels lack good or bad documents, nothing can be
-    learned: scores are null and all documents are kept.
+    and quality (1 good, 0 bad); other columns are ignored. Of the labelled
+    documents, ``most_labelled`` at most are used, chosen by the hash of their
+    doc_id; ``most_weighing`` of them at most are not learned from but weigh the
+    views and set the limit, which a share of ``most_lost`` of the good ones
+    among them may miss. All other documents teach as unlabelled ones.
+
+    Returns a row per row of ``docs``: doc_id, text_hash, content_score,
+    page_score, score (all 0 to 1, 1 is good) and kept. Null texts count as
+    empty, null source and lang as a value of their own. Rows that share an id
+    share its label; of several labels for an id, the lowest counts. If the
+    labels lack good or bad documents, nothing can be learned: scores are null
+    and all documents are kept.
     """
-    names = [f"c{i}" for i in range(CONTENT)]
-    schema = "doc_id bigint, source string, lang string, n_chars bigint, " + ", ".join(f"{n} double" for n in names)
-
-    def viewed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            view = np.array([content_view(t.as_py()) for t in batch.column(4)]).reshape(-1, CONTENT)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], *map(pa.array, view.T.copy())], ["doc_id", "source", "lang", "n_chars", *names])
-
-    rows = stored(
-        docs.select("doc_id", "source", "lang", F.col("n_chars").cast("long").alias("n_chars"), text_of())
-        .mapInArrow(viewed, schema), "quality-views")
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    marked = stored(rows.join(known, "doc_id", "left").select(*rows.columns, "quality"), "quality-labels")
-    n_known, n_rows = marked.agg(F.count("quality"), F.count("*")).first()
-
-    def sample(which: str, n: int, most: int):
-        share = int(1_000_000 * min(1.0, 0.95 * most / max(1, n)))
-        chosen = marked.where(which).where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-        return chosen.limit(most).toPandas().sort_values("doc_id")
-
-    taught, pool = sample("quality is not null", n_known, most_labelled), sample(
-        "quality is null", n_rows - n_known, most_unlabelled)
-    views = lambda frame: (frame[names].to_numpy(float), page_view(
-        frame["source"].tolist(), frame["lang"].tolist(), frame["n_chars"].to_numpy(float, na_value=0)))
-    result = "doc_id bigint, content_score double, page_score double, score double, kept boolean"
-    # Both the fitted and the held-out part need documents of either kind.
-    if taught["quality"].value_counts().reindex([0, 1]).fillna(0).min() < 8:
+    rows = docs.select("doc_id", F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text"), "source", "lang",
+                       F.col("n_chars").cast("long").alias("n_chars"))
+    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).withColumn("quality", F.col("quality").cast("int"))
+    # At most ``most_labelled`` short rows.
+    marked = rows.join(F.broadcast(stored(chosen, "quality-labels")), "doc_id", "left").select(*rows.columns, "quality")
+    taught = stored(marked.where("quality is not null"), "labelled-documents")
+    n_known, n_good = taught.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
+    if n_good in (0, n_known):
         nothing = F.lit(None).cast("double")
-        return rows.select("doc_id", nothing.alias("content_score"), nothing.alias("page_score"),
+        return rows.select("doc_id", "text_hash", nothing.alias("content_score"), nothing.alias("page_score"),
                            nothing.alias("score"), F.lit(True).alias("kept"))
-    model = co_train(views(taught), taught["quality"].to_numpy(float), views(pool), rounds, sure, most_lost)
+    # Every fourth good and bad document weighs, and one of either at least.
+    number = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", F.lit(1)), "text_hash"))
+    places = stored(taught.select("doc_id", "text_hash", "quality").withColumn("place", number), "labelled-places")
+    share = min(0.25, most_weighing / n_known)
+    held = places.groupBy("quality").agg(F.count("*").alias("n")).join(places, "quality").where(
+        F.col("place") <= F.greatest(F.lit(1), F.col("n") * share)).select("doc_id", "text_hash").distinct()
+    held = stored(held, "weighing-places")
+    weighing = stored(taught.join(F.broadcast(held), ["doc_id", "text_hash"], "left_semi"), "weighing-documents")
+    first = taught.join(F.broadcast(held), ["doc_id", "text_hash"], "left_anti")
+    counts = _counted(first, lambda row: (row["quality"], row["quality"]))
+    views, said, good = _fitted(counts, weighing)
+    limit = np.log(sure / (1 - sure))
+    for _ in range(rounds):
+
+        def marks(row: dict, views: list[View] = views) -> tuple[bool | None, bool | None]:
+            """What the other view is sure of; where both are and disagree, neither teaches."""
+            said = _logits(views, row)
+            certain = np.abs(said) >= limit
+            if certain.all() and (said[0] > 0) != (said[1] > 0):
+                return None, None
+            return tuple(bool(said[other] > 0) if certain[other] else None for other in (1, 0))
+
+        views, said, good = _fitted(counts + _counted(marked.where("quality is null").drop("quality"), marks), weighing)
+    both = Logistic.fit(said, good)
+    least = min(0.5, float(_chance(np.quantile(both.logit(said[good == 1]), most_lost))))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.to_pandas()
-            content, page, score = model.scores(*views(frame))
+            said = np.array([_logits(views, row) for row in _rows([batch])]).reshape(-1, 2)
+            score = _chance(both.logit(said))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, (content, page, score, score >= model.least))],
-                ["doc_id", "content_score", "page_score", "score", "kept"])
+                [batch["doc_id"], batch["text_hash"], *map(pa.array, (*_chance(said).T.copy(), score, score >= least))],
+                ["doc_id", "text_hash", "content_score", "page_score", "score", "kept"])
 
-    return rows.mapInArrow(scored, result)
+    return rows.mapInArrow(scored, RESULT)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that :func:`score_quality` rejects; rows without a doc_id stay."""
-    rejected = score_quality(docs, labels, **options).where("not kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that :func:`score_quality` rejects.
+
+    Rows are told apart by id and text, so a good text stays if a bad one has the same id.
+    """
+    return without(docs, score_quality(docs, labels, **options).where("not kept"))

@@ -42,7 +42,7 @@ def page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents, learned from the labelled ones, and whether to keep each."""
-    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels")).drop("text_hash")
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

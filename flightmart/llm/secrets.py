@@ -29,21 +29,25 @@ RUN = 512
 FIRST_CHAR, CHARS = 32, 96
 
 
-def _running(values: Column) -> Column:
-    """Running sums of an array.
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(values: Column, joined=lambda a, b: a + b) -> Column:
+    """Running sums of an array, or what else ``joined`` makes of two values; 0 must change nothing.
 
     Appending to an array copies it, so sums run within runs of RUN values, and
     before that over the runs; a text with very many matches stays affordable.
     """
-    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
     sums = lambda array, start: F.aggregate(
-        array, F.array(start), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+        array, F.array(start), lambda done, n: F.concat(done, F.array(joined(F.element_at(done, -1), n))))
     cut = lambda array: F.transform(
         F.sequence(F.lit(0), F.floor(F.size(array) / RUN).cast("int")), lambda i: F.slice(array, i * RUN + 1, F.lit(RUN)))
-    total = lambda run: F.aggregate(run, F.lit(0), lambda a, n: a + n)
-    joined = lambda runs: let(sums(F.transform(runs, total), F.lit(0)), lambda starts: F.flatten(
+    total = lambda run: F.aggregate(run, F.lit(0), joined)
+    whole = lambda runs: _let(sums(F.transform(runs, total), F.lit(0)), lambda starts: F.flatten(
         F.transform(runs, lambda run, i: F.slice(sums(run, F.get(starts, i)), 2, RUN))))
-    return let(values, lambda array: let(cut(array), joined))
+    return _let(values, lambda array: _let(cut(array), whole))
 
 
 def _spans(text: Column, pattern: str, kind: str, good=None) -> Column:
@@ -115,9 +119,27 @@ def train(samples: DataFrame) -> list[float]:
 
 
 def _ratio(token: Column, table: Column) -> Column:
-    code = lambda i: F.ascii(F.substring(token, i, F.lit(1))) - FIRST_CHAR
-    return F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                       lambda total, i: total + F.get(table, code(i) * CHARS + code(i + 1)))
+    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c) - FIRST_CHAR)
+    pairs = lambda c: F.zip_with(c, F.slice(c, 2, F.size(c)), lambda a, b: F.get(table, a * CHARS + b))
+    # The last character has no successor, so its pair is null.
+    return _let(codes, lambda c: F.aggregate(pairs(c), F.lit(0.0), lambda total, r: total + F.coalesce(r, F.lit(0.0))))
+
+
+def _without_touched(spans: Column) -> Column:
+    """Sorted spans without the random ones that overlap a span of the rules.
+
+    Random spans don't overlap each other. So one is free if no earlier span of
+    the rules reaches into it and the next span isn't one that starts in it.
+    """
+    random = F.lit(KINDS.index("random") + 1)
+    ends = F.transform(spans, lambda s: F.when(s["kind"] == random, F.lit(0)).otherwise(s["end"]))
+
+    def free(s: Column, i: Column, reach: Column) -> Column:
+        after = F.get(spans, i + 1)
+        starts_inside = F.coalesce((after["kind"] != random) & (after["start"] < s["end"]), F.lit(False))
+        return (s["kind"] != random) | ((F.get(reach, i) <= s["start"]) & ~starts_inside)
+
+    return _let(_running(ends, lambda a, b: F.greatest(a, b)), lambda reach: F.filter(spans, lambda s, i: free(s, i, reach)))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0) -> DataFrame:
@@ -139,13 +161,13 @@ def find_secrets(docs: DataFrame, ratios: list[float], least_ratio: float = 0.0)
         _spans(text, TOKEN, "random", lambda t: F.transform(
             F.regexp_extract_all(t, F.lit(TOKEN), F.lit(0)), lambda v: _ratio(v, table) > least_ratio)).alias("random"),
     ).withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
-    untouched = F.filter("random", lambda r: ~F.exists(
-        "base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    merged = F.when(F.size("random") == 0, F.col("base")).otherwise(
+        _let(F.array_sort(F.concat("base", "random")), _without_touched))
     return rows.select(
         "doc_id",
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS[:3]],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-        _listed(F.array_sort(F.concat("base", untouched))).alias("spans"),
+        _listed(merged).alias("spans"),
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.components import connected_components
-from flightmart.llm.tables import stored, text_of
+from flightmart.llm.tables import stored, text_of, without
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -56,14 +56,15 @@ def fingerprint(text: str, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (bigint, the 64 bits) of every row of ``docs``; a null text counts as empty."""
+    """doc_id, text_hash and fingerprint (bigint, the 64 bits) of every row of ``docs``; a null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "fingerprint"])
+            bits = np.array([fingerprint(t.as_py(), words) for t in batch.column(2)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits)], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", text_of()).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return docs.select("doc_id", F.xxhash64(text_of()), text_of()).mapInArrow(
+        hashed, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def covering_masks(bits: list[int], radius: int) -> list[int]:
@@ -127,10 +128,15 @@ def near_links(distinct: DataFrame, radius: int = RADIUS, crowded: int = CROWDED
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS,
                     crowded: int = CROWDED) -> DataFrame:
+    """See :func:`_grouped`: doc_id, fingerprint and component_id, a row per row of ``docs``."""
+    return _grouped(docs, words, radius, crowded).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, words: int, radius: int, crowded: int) -> DataFrame:
     """Group documents that are linked, directly or through others, by near fingerprints.
 
     Returns a row per row of ``docs`` (doc_id, text; others are ignored):
-    doc_id, fingerprint (16 digits in base 16) and component_id, the smallest
+    doc_id, text_hash, fingerprint (16 digits in base 16) and component_id, the smallest
     doc_id of the group. Null and empty texts have fingerprint 0 and link like
     any other. A null doc_id is never a component_id unless its group has no other.
     """
@@ -143,10 +149,14 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = R
     smallest = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
     named = stored(grouped.join(smallest, "root").select("fingerprint", "component_id"), "named-fingerprints")
     return rows.join(named, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", "text_hash", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def keep_one(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; rows without a doc_id stay."""
-    dropped = near_duplicates(docs, words, radius).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near-duplicates, that with the smallest doc_id.
+
+    Rows are told apart by id and text, so a text stays if another one with the
+    same id is a copy. Rows without a doc_id stay if all of their group are such.
+    """
+    copies = _grouped(docs, words, radius, CROWDED).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return without(docs, copies)

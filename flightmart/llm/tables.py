@@ -31,3 +31,13 @@ def write_part(df: DataFrame, path: str) -> None:
 def text_of(column: str = "text") -> Column:
     """The text of a row, null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text are those of a row of ``dropped`` (doc_id, text_hash).
+
+    An id that several texts share only goes with the text that was meant. Null ids equal each other.
+    """
+    gone = stored(dropped.select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct(), "dropped")
+    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["gone_hash"])
+    return docs.join(gone, same, "left_anti")

@@ -1,11 +1,12 @@
 """Token counts by a compiled tokenizer.
 
 The merges of a word-level BPE vocabulary are compiled into a deterministic
-transducer that reads a word byte by byte. Each transition says by how much
-the number of tokens changes, so a word's count is a sum along its path and no
-tokens are made. States hold just what later tokens can depend on: the bytes
-that the longest token may still reach back to, and for each place the token
-that ends there. Transitions are worked out when first taken.
+transducer that reads a word byte by byte. Each transition says which token
+ends there and by how much the number of tokens changes, so a word's count is a
+sum along its path. Later tokens depend on no more than the tokens that end at
+the last few places, as far back as the longest token reaches. Transitions are
+worked out when first taken, and kept for the first KEPT_BYTES of words; the
+few words that are longer are counted without keeping any, in bounded memory.
 
 Long texts are cut into chunks. What a chunk does to the count is a map from
 the word that is open where it starts to the word that is open where it ends,
@@ -28,8 +29,11 @@ from flightmart.llm.tables import text_of
 from flightmart.llm.words import Memo
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Capital letters that are newer than Python's tables, and the sigma that Python lowers by its place in a word.
+LOWER = {"\u03A3": "\u03C3", "\uA7CB": "\u0264", "\uA7DC": "\u019B"}
 CHUNK_CHARS = 65_536
 START = -1
+KEPT_BYTES = 48
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,7 +46,7 @@ def byte_letters() -> dict[str, int]:
 class Transducer:
     """Counts the tokens of words. ``merges`` pairs of pieces, in rank order, ``end`` marks a word's last piece."""
 
-    MOST_STATES = 100_000
+    MOST_STATES = 500_000
 
     def __init__(self, merges: list[tuple[str, str]], end: str, special: list[str]):
         self.merges, self.end, self.special = merges, end, special
@@ -57,8 +61,13 @@ class Transducer:
         self.inner = {spelled(p): i for p, i in number.items() if not p.endswith(end)}
         self.last = {spelled(p.removesuffix(end)): i for p, i in number.items() if p.endswith(end)}
         self.longest = max(map(len, [*self.inner, *self.last]))
+        # The size of the longest token with the same last three bytes says where to start looking.
+        self.reach: dict[bytes, int] = {}
+        for token in [*self.inner, *self.last]:
+            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
         self.fits = Memo(self._fits, limit=300_000, longest=2)
-        self.words = Memo(self._count, longest=48)
+        self.pieces = Memo(self._count, limit=200_000, longest=KEPT_BYTES)
+        self.words = Memo(lambda word: sum(map(self.pieces.__getitem__, self.split(word))))
         self.split = regex.compile(PIECES).findall
         self.specials = regex.compile("|".join(map(regex.escape, special))) if special else None
         self._restart()
@@ -75,8 +84,7 @@ class Transducer:
         return cls(pairs, spec["model"]["end_of_word_suffix"], [t["content"] for t in spec["added_tokens"]])
 
     def _restart(self) -> None:
-        start = (b"", (START,), (0,))
-        self.states, self.numbers, self.moves = [start], {start: 0}, {}
+        self.states, self.moves = 1, {}
 
     def _encoded(self, parts: tuple[int, ...]) -> list[int]:
         """Tokens by merging the pair of the lowest rank again and again."""
@@ -95,48 +103,41 @@ class Transducer:
             return self._encoded(self.parts[b]) == [b]
         return self._encoded(self.parts[a] + self.parts[b]) == [a, b]
 
-    def _move(self, state: int, byte: int, at_end: bool) -> tuple[int, int]:
-        """Next state and change of the count."""
-        tail, tokens, counts = self.states[state]
-        tail += bytes((byte,))
-        known = self.last if at_end else self.inner
-        for size in range(min(len(tail), self.longest), 0, -1):
-            token = known.get(tail[-size:])
-            if token is not None and size <= len(tokens) and self.fits[tokens[-size], token]:
-                break
-        else:
-            raise ValueError(f"no token ends with {tail!r}")
-        change = counts[-size] + 1
-        if at_end:
-            return 0, change
-        new = (
-            tail[1 - self.longest :],
-            (*tokens, token)[-self.longest :],
-            (*[c - change for c in counts], 0)[-self.longest :],
-        )
-        number = self.numbers.setdefault(new, len(self.states))
-        if number == len(self.states):
-            self.states.append(new)
-        return number, change
+    def _ending(self, known: dict[bytes, int], data: bytes, end: int, tokens: list[int]) -> tuple[int, int]:
+        """Size and number of the token that ends at ``end``; ``tokens`` are those that end at the places before."""
+        for size in range(min(len(tokens), self.reach.get(data[max(0, end - 3) : end], 2)), 0, -1):
+            token = known.get(data[end - size : end])
+            if token is not None and self.fits[tokens[-size], token]:
+                return size, token
+        raise ValueError(f"no token ends with {data[max(0, end - self.longest):end]!r}")
 
     def _count(self, word: str) -> int:
-        if len(self.states) > self.MOST_STATES:
+        if self.states > self.MOST_STATES:
             self._restart()
-        total, state, data, moves = 0, 0, word.encode(), self.moves
-        final = len(data) - 1
-        for i, byte in enumerate(data):
-            key = (state, byte, i == final)
-            move = moves.get(key)
+        data, moves, state = word.encode(), self.moves, 0
+        tokens, counts = [START], [0]
+        for i in range(len(data) - 1):
+            move = moves.get(state << 8 | data[i]) if i < KEPT_BYTES else None
             if move is None:
-                move = moves[key] = self._move(*key)
-            state, change = move
-            total += change
-        return total
+                size, token = self._ending(self.inner, data, i + 1, tokens)
+                move = self.states, token, counts[-size] + 1 - counts[-1]
+                if i < KEPT_BYTES:
+                    moves[state << 8 | data[i]] = move
+                    self.states += 1
+                elif len(tokens) > 64 * self.longest:
+                    del tokens[: -self.longest], counts[: -self.longest]
+            state, token, change = move
+            tokens.append(token)
+            counts.append(counts[-1] + change)
+        size, _ = self._ending(self.last, data, len(data), tokens)
+        return counts[-size] + 1
 
     def _plain(self, text: str) -> int:
-        # Letters are lowered one by one: a capital sigma at a word's end is lowered like any other.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return sum(map(self.words.__getitem__, self.split(text)))
+        text = unicodedata.normalize("NFC", text)
+        for capital, small in LOWER.items():
+            text = text.replace(capital, small)
+        # No token holds white space, so what stands between it is counted once for all its places.
+        return sum(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
 
     def count(self, text: str) -> int:
         """Tokens of a text; a special string in it is one token."""

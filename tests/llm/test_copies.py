@@ -80,3 +80,15 @@ def test_every_pair_within_the_radius_escapes_some_mask():
     masks = simhash.covering_masks(list(range(64)), 3)
     assert all(any(not mask & bits for mask in masks)
                for bits in (1 << a | 1 << b | 1 << c for a, b, c in itertools.combinations(range(64), 3)))
+
+
+def test_an_id_that_repeats_with_another_text_loses_none(spark):
+    """Texts that are copies go, texts found nowhere else stay, though they share an id."""
+    words = "one two three four five six seven eight nine ten".split()
+    copied, alone = " ".join(words), " ".join(reversed(words))
+    rows = [(1, copied), (2, copied), (2, alone), (None, copied), (3, None), (4, ""), (4, "an other text")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for dropped in (exact_dedup.drop_copies(docs), simhash.keep_one(docs)):
+        left = [tuple(r) for r in dropped.collect()]
+        assert {t or "" for _, t in left} == {copied, alone, "", "an other text"}
+        assert len(left) < len(rows) and (2, copied) not in left

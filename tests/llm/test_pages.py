@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import random
+import time
 import zipfile
 
 import pytest
@@ -87,6 +88,29 @@ def test_main_text_of_pages_the_model_has_not_seen(spark, pages):
     assert main_text.extract_main_text(pages.limit(0), extractor).count() == 0
 
 
+def test_broken_pages_are_read_in_one_pass():
+    # Made up: tags, quotes and comments without an end, stray closing tags, very deep nesting.
+    for html in ("<a " * 300_000, "<a '" * 200_001 + ">", "<!-- " * 200_000, "<div>" * 20_000 + "</b>" * 20_000,
+                 "<div>" * 20_000 + "<dt></dt>" * 20_000):
+        start = time.process_time()
+        dom.read(html)
+        assert time.process_time() - start < 10
+
+
+def test_the_text_view_tells_words_apart(spark):
+    make = random.Random(8)
+    # Both kinds have words of the same lengths and letters; only the words differ.
+    kinds = ["stone tales cabin river".split(), "notes least nicab rrive".split()]
+    rows = [(i, " ".join(make.choices(kinds[i % 2], k=30)), "s", "en", 180) for i in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, n_chars bigint")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, quality int")
+    unseen = [r for r in quality.score_quality(texts, labels).collect() if r.doc_id >= 100]
+    assert all((r.content_score > 0.5) == (r.doc_id % 2 == 1) and abs(r.page_score - 0.5) < 0.2 for r in unseen)
+    few = spark.createDataFrame([(0, 0), (1, 1), (2, 0), (3, 1)], "doc_id bigint, quality int")
+    right = sum((r.score > 0.5) == (r.doc_id % 2 == 1) for r in quality.score_quality(texts, few).collect())
+    assert right > 390
+
+
 def test_quality_on_held_out_documents(spark, docs, no_docs):
     make = random.Random(3)
     good = lambda: " ".join(make.choice(["river", "stone", "walks", "over", "the", "a", "hill,", "slowly."]) for _ in range(make.randint(5, 200)))

@@ -26,6 +26,19 @@ def test_token_counts_match_the_library(docs, no_docs):
     assert token_counts.count_tokens(no_docs, transducer).count() == 0
 
 
+def test_every_character_and_very_long_words_count_as_in_the_library():
+    path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    library, transducer = Tokenizer.from_file(path), token_counts.Transducer.read(path)
+    texts = [f"a{chr(c)}b" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    found = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, n in zip(texts, found, strict=True) if transducer.count(t) != n] == []
+    word = "".join(random.Random(2).choices("etaoinshr", k=5000))
+    assert transducer.count(word) == len(library.encode(word, add_special_tokens=False).ids)
+    states = transducer.states
+    transducer.count("".join(random.Random(4).choices(string.ascii_lowercase, k=200_000)))
+    assert transducer.states <= states + token_counts.KEPT_BYTES
+
+
 def test_byte_bpe_matches_the_library_and_decodes_to_the_text(docs, no_docs):
     ranks = byte_bpe.read_ranks(os.path.join(VOCABULARIES, "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -50,6 +63,27 @@ def test_the_next_document_follows_by_descending_id(docs, no_docs):
     assert fingerprints.edited_pairs(no_docs).count() == 0
 
 
+def test_sketches_hold_all_hashes_below_the_threshold(spark):
+    draw = random.Random(6)
+    texts = [" ".join(draw.choices(string.ascii_lowercase, k=n)) for n in (0, 1, 3, 5, 6, 12, 40, 300)] * 2
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    text = F.col("text")
+    found = {r.i: r for r in rows.select("i", fingerprints.shingle_hashes(text).alias("all"), fingerprints.sketch(text).alias("own")).collect()}
+    top = -(2**63) + 2**62
+    plain = {i: {h for h in r["all"] if h <= max(top, min(r["all"]))} for i, r in found.items()}
+    assert all(r.own == sorted(plain[i]) for i, r in found.items())
+    pairs = rows.select("i", fingerprints.sketch(text).alias("a")).crossJoin(
+        rows.select(F.col("i").alias("j"), fingerprints.sketch(text).alias("b")))
+    a, b = F.col("a"), F.col("b")
+    for r in pairs.select("i", "j", fingerprints.likeness(a, b).alias("near"), fingerprints.containment(a, b).alias("inside"),
+                          fingerprints.merged(a, b).alias("both")).collect():
+        a_, b_ = plain[r.i], plain[r.j]
+        assert r.near == (len(a_ & b_) / len(a_ | b_) if a_ | b_ else 1)
+        assert r.inside == (1 if a_ == b_ else len(a_ & b_) / len(a_) if a_ else 0)
+        every = {*found[r.i]["all"], *found[r.j]["all"]}
+        assert r.both == sorted(h for h in every if h <= max(top, min(every)))
+
+
 def test_likeness_estimates_the_share_of_common_shingles(spark):
     words = [f"w{i}" for i in range(12_000)]
     a, b, part = " ".join(words[:8000]), " ".join(words[4000:]), " ".join(words[:800])
@@ -90,6 +124,16 @@ def test_places_of_very_many_secrets_in_one_text(spark):
         assert found.spans == ",".join(f"access:{23 * i + 2}:{23 * i + 22}" for i in range(n))
 
 
+def test_very_long_tokens_and_many_tokens_beside_keys(spark):
+    # Made-up keys and random strings; a comma keeps the rules and the tokens apart, a dash joins them.
+    key, token = "AKIA" + "Z9" * 8, "qX7" * 8
+    texts = [f"{key},{token} " * 4000, f"{token}-{key} " * 600, "aB3" * 100_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.spans.split(",") for r in secrets.find_secrets(rows, [1.0] * secrets.CHARS**2).collect()}
+    assert [len(found[0]), len(found[1]), found[2]] == [8000, 600, ["random:0:300000"]]
+    assert {s.split(":")[0] for s in found[1]} == {"access"}
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     rows = [(i, "w " * (1 + i * 37 % 90), ["a", "b", None, "c"][min(3, i % 7)], "en", 1, *[None] * 9) for i in range(900)]
     found = source_mix.mix_copies(spark.createDataFrame(rows, SCHEMA), block_rows=40).collect()
