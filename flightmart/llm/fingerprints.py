@@ -112,12 +112,13 @@ def edited_pairs(docs: DataFrame) -> DataFrame:
     as empty; a null doc_id sorts last; rows that repeat a doc_id go by the
     hash of their text.
     """
-    rows = docs.select("doc_id", text_of().alias("text")).select(
-        "doc_id", "text", F.xxhash64("text").alias("tie"), sketch(F.col("text")).alias("own"))
+    rows = docs.select("doc_id", text_of().alias("text")).withColumn("tie", F.xxhash64("text"))
     cut = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next.text", F.lit(1), cut))
-    pairs = with_next(rows, ["text", "own"]).select(
-        "doc_id", F.length("text").alias("n_chars"), "own", F.col("next.own").alias("following"), edited.alias("edited"))
+    # Sketches are made after the rows have met: a text makes both its own and its neighbour's, but none is sent along.
+    pairs = with_next(rows, ["text"]).select(
+        "doc_id", F.length("text").alias("n_chars"), sketch(F.col("text")).alias("own"),
+        sketch(F.col("next.text")).alias("following"), edited.alias("edited"))
     pairs = pairs.select("*", sketch(F.col("edited")).alias("changed"))
     return pairs.select(
         "doc_id", F.col("n_chars").cast("long").alias("n_chars"),
