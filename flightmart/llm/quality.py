@@ -31,7 +31,7 @@ from flightmart.llm.words import Memo
 BUCKETS = 1 << 14
 KINDS = 3
 PART_CHARS = 1 << 20
-HASHES = Memo(lambda word: zlib.crc32(word.encode()))
+HASHES = Memo(lambda word: zlib.crc32(word.encode()), limit=30_000)
 RESULT = "doc_id bigint, text_hash bigint, content_score double, page_score double, score double, kept boolean"
 
 
