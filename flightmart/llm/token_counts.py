@@ -46,7 +46,7 @@ def byte_letters() -> dict[str, int]:
 class Transducer:
     """Counts the tokens of words. ``merges`` pairs of pieces, in rank order, ``end`` marks a word's last piece."""
 
-    MOST_STATES = 500_000
+    MOST_STATES = 250_000
 
     def __init__(self, merges: list[tuple[str, str]], end: str, special: list[str]):
         self.merges, self.end, self.special = merges, end, special
