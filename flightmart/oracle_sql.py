@@ -428,6 +428,18 @@ known AS (SELECT 'airport_catalog' AS catalog, count(*) AS n FROM origins WHERE
 SELECT catalog, (SELECT count(*) FROM origins), n, 100.0 * n / (SELECT count(*) FROM origins) FROM known
 """
 
+DIM_ROUTE = f""",
+places AS (SELECT code, arg_min(lat, (catalog, id)) AS lat, arg_min(lon, (catalog, id)) AS lon FROM (
+    SELECT iata_code AS code, 1 AS catalog, id, latitude_deg AS lat, longitude_deg AS lon FROM airport_catalog
+    UNION ALL SELECT iata, 2, airport_id, lat, lon FROM alt_airports) WHERE code <> '' GROUP BY code),
+pairs AS (SELECT src_airport AS a, dst_airport AS b FROM ({HEADERLESS_LOAD}) UNION SELECT Origin, Dest FROM staged),
+flown AS (SELECT Origin, Dest, {hround("avg(AirTime)", 0)}::BIGINT AS minutes, bool_or(Cancelled = 0) AS active FROM staged GROUP BY ALL)
+SELECT a || '-' || b, a, b, 3958.8 * 2 * asin(sqrt(pow(sin(radians(q.lat - p.lat) / 2), 2)
+    + cos(radians(p.lat)) * cos(radians(q.lat)) * pow(sin(radians(q.lon - p.lon) / 2), 2))), minutes, coalesce(active, false)
+FROM pairs LEFT JOIN flown ON Origin = a AND Dest = b LEFT JOIN places p ON p.code = a LEFT JOIN places q ON q.code = b
+WHERE a <> b AND a <> '' AND b <> ''
+"""
+
 
 def all_queries() -> dict[str, str]:
     """Oracle SQL for each query it states, by query name."""
@@ -466,6 +478,7 @@ def all_queries() -> dict[str, str]:
         "connected_destinations": with_chain(airport_options("Dest", FROM_BUSIEST), "dim_airport"),
         "airline_options": with_chain(AIRLINE_OPTIONS, "dim_carrier"),
         "connected_airlines": with_chain(CONNECTED_AIRLINES, "staged"),
+        "dim_route": with_chain(DIM_ROUTE, "staged"),
         "month_options": with_chain("SELECT DISTINCT month(FlightDate) FROM staged WHERE FlightDate IS NOT NULL", "staged"),
         "most_delayed_aircraft": with_chain(MOST_DELAYED_AIRCRAFT, "staged"),
         "join_coverage": JOIN_COVERAGE,

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.operators import analytics as an
-from flightmart.operators import calendar, connections, forecast
+from flightmart.operators import calendar, connections, delay_effects as effects, forecast, places
 from flightmart.operators import profiling as pf
 from flightmart.operators import quality as qa
 from flightmart.operators import search as se
 from flightmart.operators import warehouse as wh
+from flightmart.plans.file_ledger import ledger_of, reported_flights
 from flightmart.plans.warehouse_build import read_tables, stored_warehouse, stored_wide_mart
 from flightmart.schemas import STAGED_COLUMNS
 from flightmart.sources.landed import Landed
+from flightmart.sources.routes import headerless_load
 from flightmart.storage import TableStore, new_run_dir
 
 
@@ -287,6 +289,35 @@ def delay_forecast(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2
     return forecast.delay_forecast(described, cutoff)
 
 
+def delay_effects(spark: SparkSession, folder: str, penalty: float = 10.0) -> DataFrame:
+    """Delay that each carrier, airport, hour and weather condition stands for, with the other three held equal."""
+    t = _tables(spark, folder)
+    store = TableStore(spark, new_run_dir(spark, "delay_effects"))
+    return effects.delay_effects(store.replace("delay_groups", effects.delay_groups(t["stg_flights"], t["dim_weather"])), penalty)
+
+
+def _places(land: Landed) -> DataFrame:
+    return places.airport_places(land.airport_catalog, land.alt_airports)
+
+
+def dim_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Published and flown routes with distance and usual flight time; stored as table dim_route."""
+    land, store = Landed(spark, folder), TableStore(spark, new_run_dir(spark, "dim_route"))
+    return store.replace("dim_route", places.dim_route(headerless_load(land.route_lines), _staged(spark, folder), _places(land)))
+
+
+def weather_gap_fill(spark: SparkSession, folder: str, miles: float = 200.0) -> DataFrame:
+    """Weather for every airport and flight day, landed files included; stored as table weather_filled.
+
+    The measured weather stays as it is.
+    """
+    land, store = Landed(spark, folder), TableStore(spark, new_run_dir(spark, "weather_gap_fill"))
+    days = ["FlightDate", "Origin", "Dest"]
+    flights = land.flight_records.select(*days).unionByName(
+        reported_flights(ledger_of(spark, folder), land.flight_files).select(*days))
+    return store.replace("weather_filled", places.fill_weather_gaps(flights, wh.dim_weather(land.weather_daily), _places(land), miles))
+
+
 # --- profiling over landed flight records -------------------------------------
 
 def daily_flight_counts(spark: SparkSession, folder: str, start_date: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
