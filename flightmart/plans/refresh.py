@@ -29,10 +29,12 @@ from flightmart.operators import calendar, quality as qa, warehouse as wh
 from flightmart.plans.warehouse_build import FACT_CLUSTER, WarehouseInputs, read_tables
 from flightmart.schemas import FLIGHT_COLUMNS, FLIGHT_KEY, STAGED_COLUMNS
 from flightmart.sources import api_json, flight_files as ff, sinks
-from flightmart.storage import TableStore, list_children, read_note, together, write_note
+from flightmart.storage import TableStore, list_children, path_exists, read_note, together, write_note
 
 APPENDED_FLIGHTS = "stg_flights_appended"
 APPENDED_WEATHER = "stg_weather_appended"
+# A note with this name and a load's id beside the appended flights says how far its withdrawal is.
+WITHDRAWN, LOADED = "_withdrawn-", "loaded again"
 KEYS, NULL_KEYS, AUDIT = "keys_by_date", "null_keys_by_date", "audit_by_date"
 
 
@@ -67,9 +69,16 @@ class Refresher:
     def raw_flights(self) -> DataFrame:
         hist = self.inputs.flights.select(*FLIGHT_COLUMNS)
         if self.store.exists(APPENDED_FLIGHTS):
-            return hist.unionByName(self.store.read(APPENDED_FLIGHTS).select(*FLIGHT_COLUMNS))
+            loads, gone = self.store.read(APPENDED_FLIGHTS), self.withdrawn_loads()
+            return hist.unionByName((loads.where(~F.col("load_id").isin(gone)) if gone else loads).select(*FLIGHT_COLUMNS))
         return hist
 
+    def withdrawn_loads(self) -> list[str]:
+        """Loads whose flights no longer count; few, as each was a mistake."""
+        path = self.store.current_path(APPENDED_FLIGHTS)
+        notes = [n for n in list_children(self.spark, path) if n.startswith(WITHDRAWN) and "." not in n]
+        return [n.removeprefix(WITHDRAWN) for n in notes if read_note(self.spark, f"{path}/{n}") != LOADED]
+
     def raw_weather(self) -> DataFrame:
         cols = self.inputs.weather.columns
         hist = self.inputs.weather
@@ -93,6 +102,8 @@ class Refresher:
         rows = flights.select(*FLIGHT_COLUMNS).withColumn("load_id", F.lit(load_id))
         s.overwrite_partitions(APPENDED_FLIGHTS, rows, ["load_id", "FlightDate"])
         path = s.current_path(APPENDED_FLIGHTS)
+        if path_exists(self.spark, f"{path}/{WITHDRAWN}{load_id}"):
+            write_note(self.spark, f"{path}/{WITHDRAWN}{load_id}", LOADED)
         # The folders of a load name its dates.
         names = [f.removeprefix("FlightDate=") for f in list_children(self.spark, f"{path}/{load}") if "=" in f]
         dates = [None if name.startswith("__") else dt.date.fromisoformat(name) for name in names]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,18 +76,20 @@ def _member(obj_json: Column, member: str, default: str) -> Column:
     )
 
 
-def flight_json_flatten(pages: DataFrame, apply_defaults: bool = True) -> DataFrame:
+def flight_json_flatten(pages: DataFrame, apply_defaults: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Flight-status pages flattened to staged flight rows in the monthly layout's names.
 
     Error pages and records without both airport codes give no rows; a page
     stored twice gives its rows twice. Date parts come from the request date.
     A NULL delay counts as 0. With ``apply_defaults``, an absent airline,
-    aircraft or flight number takes the feed's placeholder values.
+    aircraft or flight number takes the feed's placeholder values. ``keep`` names
+    more columns to return: those of the pages, or position, a record's place in its page.
     """
     keys = F.json_object_keys("payload")
     ok = pages.where(~F.coalesce(F.array_contains(keys, F.lit("error")), F.lit(False)))
     recs = ok.select(
-        "page_id", "request_date", F.explode(F.from_json("payload", PAGE_SCHEMA)["data"]).alias("d")
+        "page_id", "request_date", *[c for c in keep if c != "position"],
+        F.posexplode(F.from_json("payload", PAGE_SCHEMA)["data"]).alias("position", "d"),
     )
     d = F.col("d")
     dep_iata, arr_iata = d["departure"]["iata"], d["arrival"]["iata"]
@@ -125,6 +128,7 @@ def flight_json_flatten(pages: DataFrame, apply_defaults: bool = True) -> DataFr
         F.when(arr > 15, 1).otherwise(0).cast("long").alias("ArrDel15"),
         F.when(F.coalesce(cancelled, F.lit(False)), 1).otherwise(0).cast("long").alias("Cancelled"),
         F.when(F.coalesce(cancelled, F.lit(False)), "A").otherwise("").alias("CancellationCode"),
+        *keep,
     )
 
 
