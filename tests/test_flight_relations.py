@@ -45,6 +45,17 @@ def test_connections_match_all_pairs(spark):
         k: (len(v), min(v), nonstop[k]) for k, v in expected.items()}
 
 
+def test_fastest_connection_keeps_parts_of_minutes_and_pairs_stay_unsorted(spark):
+    rows = [flight(Origin=a, Dest=b, CRSDepTime=t, CRSArrTime=t + 100, CRSElapsedTime=e) for a, b, t, e in [
+        ("A", "Y", 800, 60.5), ("Y", "C", 1000, 60.25), ("A", "X", 800, 60.0), ("X", "C", 1000, 61.0),
+        ("A", "W", 800, 60.75), ("W", "C", 1000, 60.0), ("A", "V", 800, 60.0), ("V", "C", 1000, 60.75)]]
+    found = connections.one_stop_connections(spark.createDataFrame(rows, flight_struct()))
+    assert list(map(tuple, found.collect())) == [("A", "C", 4, 180.75, "V", 0)]
+    steps = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    pairs = next(i for i, step in enumerate(steps) if "Join [via" in step and "span" in step)
+    assert "HashAggregate" in next(step for step in reversed(steps[:pairs]) if "Aggregate" in step)
+
+
 def test_delay_is_passed_on_absorbed_and_added(spark):
     one = {"Tail_Number": " N1\t"}
     rows = [
