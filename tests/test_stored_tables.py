@@ -5,7 +5,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from flightmart.operators import quality
+from flightmart.operators import quality, warehouse as wh
 from flightmart.plans import warehouse_build as wb
 from flightmart.plans.api_refresh import catch_up, staged_flights, staged_weather
 from flightmart.plans.refresh import Refresher
@@ -45,6 +45,19 @@ def test_a_date_with_most_rows_gets_several_sorted_files(spark):
     assert keys == sorted(keys)
 
 
+def test_staged_flights_are_dealt_out_once_and_sorted_after_it(spark):
+    rows = [tuple({"FlightDate": dt.date(2026, 1, 1 + i % 3), "Flight_Number_Reporting_Airline": i // 6, "DepTime": i}.get(c)
+                  for c in FLIGHT_COLUMNS) for i in range(60)]
+    kept = wh.dedup_flights(spark.createDataFrame(rows, flight_struct()))
+    assert sorted(r["DepTime"] for r in kept.collect()) == [i for i in range(60) if i % 6 < 3]
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange ") == 1
+    assert "Sort [" not in plan[plan.index("Exchange "):]
+    store = TableStore(spark, new_run_dir(spark, "dealt_once"))
+    assert wb.store_staged(store, spark.createDataFrame(rows, flight_struct())).count() == 30
+    assert len(glob.glob(f"{store.current_path('stg_flights').removeprefix('file:')}/*/*.parquet")) == 3
+
+
 def test_exported_csv_reads_back_with_empty_text_and_nulls(spark):
     values = ["", None, 'q"u,o\nte', " x ", "null"]
     rows = [tuple({"FlightDate": dt.date(2026, 1, 1 + i % 2), "Tail_Number": v, "Year": i, "Div5TailNum": v}.get(c) for c in FLIGHT_COLUMNS)
