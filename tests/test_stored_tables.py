@@ -58,6 +58,15 @@ def test_staged_flights_are_dealt_out_once_and_sorted_after_it(spark):
     assert len(glob.glob(f"{store.current_path('stg_flights').removeprefix('file:')}/*/*.parquet")) == 3
 
 
+def test_more_flights_are_dealt_out_to_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(wh, "WIDE_ROWS", 20)
+    rows = [tuple({"FlightDate": dt.date(2026, 1, 1), "Flight_Number_Reporting_Airline": i // 2, "DepTime": i}.get(c)
+                  for c in FLIGHT_COLUMNS) for i in range(800)]
+    kept = wh.dedup_flights(spark.createDataFrame(rows, flight_struct()))
+    in_parts = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_parts) == 400 and max(in_parts) <= 20
+
+
 def test_exported_csv_reads_back_with_empty_text_and_nulls(spark):
     values = ["", None, 'q"u,o\nte', " x ", "null"]
     rows = [tuple({"FlightDate": dt.date(2026, 1, 1 + i % 2), "Tail_Number": v, "Year": i, "Div5TailNum": v}.get(c) for c in FLIGHT_COLUMNS)
