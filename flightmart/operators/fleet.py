@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.functions.exprs import present, strip_ws
+from flightmart.functions.exprs import NARROW_ROWS, parts_for, present, strip_ws
 
 
 def aircraft_cumulative_hours(staged: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def aircraft_cumulative_hours(staged: DataFrame) -> DataFrame:
         F.col("Dest").asc_nulls_last(),
     ]
     day = Window.partitionBy("aircraft_key", "FlightDate").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = f.withColumn("n_in_day", F.count(F.lit(1)).over(day)).withColumn("air_in_day", F.sum("AirTime").over(day))
+    dealt = f.repartition(*parts_for(staged, NARROW_ROWS), "aircraft_key", "FlightDate")
+    within = dealt.withColumn("n_in_day", F.count(F.lit(1)).over(day)).withColumn("air_in_day", F.sum("AirTime").over(day))
     days = f.groupBy("aircraft_key", "FlightDate").agg(F.count(F.lit(1)).alias("dn"), F.sum("AirTime").alias("da"))
     before = Window.partitionBy("aircraft_key").orderBy(F.col("FlightDate").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
