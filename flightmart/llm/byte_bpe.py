@@ -64,6 +64,10 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+# Pieces that a worker remembers. More would save some work, but several workers share an executor's memory.
+PIECES_KEPT = 200_000
+
+
 class Codec:
     """Encodes and decodes with given ranks. Pickles as its ranks, so a broadcast codec starts with an empty memo."""
 
@@ -71,7 +75,7 @@ class Codec:
         self.ranks = ranks
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.memo = Memo(lambda word: array("i", merge(word.encode(), ranks)))
+        self.memo = Memo(lambda word: array("i", merge(word.encode(), ranks)), limit=PIECES_KEPT)
 
     def __reduce__(self):
         return Codec, (self.ranks,)

@@ -170,6 +170,13 @@ def test_mixed_rows_repeat_as_planned(docs):
     assert Counter(r.doc_id for r in mixed.collect()) == +copies
 
 
+def test_a_worker_remembers_a_bounded_number_of_pieces():
+    codec = byte_bpe.Codec({bytes([b]): b for b in range(256)})
+    numbers = " ".join(map(str, range(250_000)))
+    assert codec.decode(codec.encode(numbers)) == numbers.encode()
+    assert len(codec.memo) <= 200_000
+
+
 def test_very_long_pieces_merge_like_short_ones():
     ranks = {bytes([b]): b for b in range(256)} | {b"aa": 256, b"aaaa": 257, b"ab": 258}
     assert byte_bpe.merge(b"a" * 40_001 + b"b", ranks) == [257] * 10_000 + [258]
