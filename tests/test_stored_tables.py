@@ -67,6 +67,17 @@ def test_more_flights_are_dealt_out_to_more_parts(spark, monkeypatch):
     assert sum(in_parts) == 400 and max(in_parts) <= 20
 
 
+def test_a_long_fact_is_sorted_and_stored_in_parts_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(wh, "WIDE_ROWS", 40)
+    rows = [tuple({"FlightDate": dt.date(2026, 1, 1), "Reporting_Airline": "AA", "Flight_Number_Reporting_Airline": i,
+                   "Origin": f"A{i % 30:02}", "Dest": f"A{i % 29:02}"}.get(c) for c in FLIGHT_COLUMNS) for i in range(800)]
+    airports = spark.createDataFrame([(f"A{i:02}",) for i in range(30)], "airport_key string")
+    store = TableStore(spark, new_run_dir(spark, "long_fact"))
+    fact = wb.store_fact(store, spark.createDataFrame(rows, flight_struct()), airports)
+    in_files = [r["count"] for r in fact.groupBy(F.input_file_name()).count().collect()]
+    assert sum(in_files) == 800 and max(in_files) <= 80
+
+
 def test_exported_csv_reads_back_with_empty_text_and_nulls(spark):
     values = ["", None, 'q"u,o\nte', " x ", "null"]
     rows = [tuple({"FlightDate": dt.date(2026, 1, 1 + i % 2), "Tail_Number": v, "Year": i, "Div5TailNum": v}.get(c) for c in FLIGHT_COLUMNS)
