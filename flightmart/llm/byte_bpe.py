@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,25 +75,30 @@ class Codec:
         self.ranks = ranks
         self.pieces = {rank: piece for piece, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
-        self.memo = Memo(lambda word: array("i", merge(word.encode(), ranks)), limit=PIECES_KEPT)
+        # Ids are remembered as the bytes of their array, which take less room and are quickly joined.
+        self.memo = Memo(lambda word: array("i", merge(word.encode(), ranks)).tobytes(), limit=PIECES_KEPT)
 
     def __reduce__(self):
         return Codec, (self.ranks,)
 
     def encode(self, text: str) -> array:
-        ids, memo = array("i"), self.memo
-        for word in self.split(text):
-            ids.extend(memo[word])
-        return ids
+        return array("i", b"".join(map(self.memo.__getitem__, self.split(text))))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def _by_parts(batches: Iterator[pa.RecordBatch], work: Callable, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """``work`` done on ``rows`` rows at a time.
+
+    A batch of long texts takes tens of MB, so it is let go, and its memory
+    given back, before the next one is read.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+            yield work(batch.slice(start, rows))
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -104,26 +109,26 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(ranks))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
-            ids, ends = array("i"), [0]
-            for text in batch.column(1):
-                ids.extend(codec.value.encode(text.as_py()))
-                ends.append(len(ids))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, ends = array("i"), [0]
+        for text in batch.column(1):
+            ids.extend(codec.value.encode(text.as_py()))
+            ends.append(len(ids))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+        return pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
 
-    return docs.select("doc_id", text_of()).mapInArrow(encoded, "doc_id bigint, ids array<int>")
+    return docs.select("doc_id", text_of()).mapInArrow(
+        lambda batches: _by_parts(batches, encoded), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (doc_id, ids) with the bytes of the ids as binary column ``bytes``; null ids are none."""
     codec = encoded.sparkSession.sparkContext.broadcast(Codec(ranks))
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _small(batches):
-            texts = [codec.value.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "ids", "bytes"])
+    def decoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [codec.value.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column(1)]
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "ids", "bytes"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id bigint, ids array<int>, bytes binary")
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _by_parts(batches, decoded), "doc_id bigint, ids array<int>, bytes binary")

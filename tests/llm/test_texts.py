@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import string
+import weakref
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -177,6 +179,21 @@ def test_a_worker_remembers_a_bounded_number_of_pieces():
     assert len(codec.memo) <= 200_000
 
 
+def test_a_batch_of_texts_is_let_go_before_the_next_is_read():
+    gone = []
+
+    def batches():
+        for i in range(3):
+            batch = pa.RecordBatch.from_pydict({"doc_id": [i] * 4})
+            kept = weakref.ref(batch)
+            yield batch
+            del batch
+            gone.append(kept() is None)
+
+    parts = [part.num_rows for part in byte_bpe._by_parts(batches(), lambda part: part, rows=3)]
+    assert parts == [3, 1] * 3 and gone == [True] * 3
+
+
 def test_very_long_pieces_merge_like_short_ones():
     ranks = {bytes([b]): b for b in range(256)} | {b"aa": 256, b"aaaa": 257, b"ab": 258}
     assert byte_bpe.merge(b"a" * 40_001 + b"b", ranks) == [257] * 10_000 + [258]
