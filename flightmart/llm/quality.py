@@ -21,10 +21,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.tables import stored, text_of, without
+from flightmart.llm.tables import stored, text_of
 from flightmart.llm.words import Memo
 
 # Features of each kind are numbered by a hash.
@@ -169,26 +169,42 @@ def _chance(logit: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_weighing: int = 2_000,
-                  rounds: int = 2, sure: float = 0.99, most_lost: float = 0.001) -> DataFrame:
-    """Score every document and say whether it is good enough to keep.
+@dataclass
+class Judge:
+    """Both views, the model that weighs what they say, and the least score of a document that is good enough."""
+
+    views: list[View]
+    both: Logistic
+    least: float
+
+    def scores(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of either view and of both for each row."""
+        said = np.array([_logits(self.views, row) for row in _rows([batch])]).reshape(-1, 2)
+        return _chance(said), _chance(self.both.logit(said))
+
+
+def _judged_columns() -> dict[str, Column]:
+    """What a document is judged by."""
+    return {"text": text_of(), "source": F.col("source"), "lang": F.col("lang"), "n_chars": F.col("n_chars").cast("long")}
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.xxhash64(text_of()).alias("text_hash"), *[c.alias(name) for name, c in _judged_columns().items()])
+
+
+def learn(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_weighing: int = 2_000,
+          rounds: int = 2, sure: float = 0.99, most_lost: float = 0.001) -> Judge | None:
+    """Learn from labelled and unlabelled documents which are good; None if the labels lack good or bad ones.
 
     ``docs`` has doc_id, text, source, lang and n_chars, ``labels`` has doc_id
     and quality (1 good, 0 bad); other columns are ignored. Of the labelled
     documents, ``most_labelled`` at most are used, chosen by the hash of their
     doc_id; ``most_weighing`` of them at most are not learned from but weigh the
     views and set the limit, which a share of ``most_lost`` of the good ones
-    among them may miss. All other documents teach as unlabelled ones.
-
-    Returns a row per row of ``docs``: doc_id, text_hash, content_score,
-    page_score, score (all 0 to 1, 1 is good) and kept. Null texts count as
-    empty, null source and lang as a value of their own. Rows that share an id
-    share its label; of several labels for an id, the lowest counts. If the
-    labels lack good or bad documents, nothing can be learned: scores are null
-    and all documents are kept.
+    among them may miss. All other documents teach as unlabelled ones. Rows that
+    share an id share its label; of several labels for an id, the lowest counts.
     """
-    rows = docs.select("doc_id", F.xxhash64(text_of()).alias("text_hash"), text_of().alias("text"), "source", "lang",
-                       F.col("n_chars").cast("long").alias("n_chars"))
+    rows = _hashed(docs)
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).withColumn("quality", F.col("quality").cast("int"))
     # At most ``most_labelled`` short rows.
@@ -196,9 +212,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
     taught = stored(marked.where("quality is not null"), "labelled-documents")
     n_known, n_good = taught.agg(F.count("*"), F.count_if(F.col("quality") == 1)).first()
     if n_good in (0, n_known):
-        nothing = F.lit(None).cast("double")
-        return rows.select("doc_id", "text_hash", nothing.alias("content_score"), nothing.alias("page_score"),
-                           nothing.alias("score"), F.lit(True).alias("kept"))
+        return None
     # Every fourth good and bad document weighs, and one of either at least.
     number = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", F.lit(1)), "text_hash"))
     places = stored(taught.select("doc_id", "text_hash", "quality").withColumn("place", number), "labelled-places")
@@ -224,13 +238,29 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
         views, said, good = _fitted(counts + _counted(marked.where("quality is null").drop("quality"), marks), weighing)
     both = Logistic.fit(said, good)
     least = min(0.5, float(_chance(np.quantile(both.logit(said[good == 1]), most_lost))))
+    return Judge(views, both, least)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """Score every document and say whether it is good enough to keep; see :func:`learn` for the arguments.
+
+    Returns a row per row of ``docs``: doc_id, text_hash, content_score,
+    page_score, score (all 0 to 1, 1 is good) and kept. Null texts count as
+    empty, null source and lang as a value of their own. If the
+    labels lack good or bad documents, nothing can be learned: scores are null
+    and all documents are kept.
+    """
+    rows, judge = _hashed(docs), learn(docs, labels, **options)
+    if judge is None:
+        nothing = F.lit(None).cast("double")
+        return rows.select("doc_id", "text_hash", nothing.alias("content_score"), nothing.alias("page_score"),
+                           nothing.alias("score"), F.lit(True).alias("kept"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            said = np.array([_logits(views, row) for row in _rows([batch])]).reshape(-1, 2)
-            score = _chance(both.logit(said))
+            views, score = judge.scores(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], *map(pa.array, (*_chance(said).T.copy(), score, score >= least))],
+                [batch["doc_id"], batch["text_hash"], *map(pa.array, (*views.T.copy(), score, score >= judge.least))],
                 ["doc_id", "text_hash", "content_score", "page_score", "score", "kept"])
 
     return rows.mapInArrow(scored, RESULT)
@@ -239,6 +269,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_00
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that :func:`score_quality` rejects.
 
-    Rows are told apart by id and text, so a good text stays if a bad one has the same id.
+    Each row is judged where it lies, so no text is shuffled, however many documents go.
     """
-    return without(docs, score_quality(docs, labels, **options).where("not kept"))
+    judge = learn(docs, labels, **options)
+    if judge is None:
+        return docs
+    columns = _judged_columns()
+    names = list(columns)
+
+    def good(*values: pa.Array) -> pa.Array:
+        return pa.array(judge.scores(pa.RecordBatch.from_arrays(list(values), names))[1] >= judge.least)
+
+    return docs.where(F.arrow_udf(good, "boolean")(*columns.values()))

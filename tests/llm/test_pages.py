@@ -125,3 +125,20 @@ def test_quality_on_held_out_documents(spark, docs, no_docs):
     unknown = quality.score_quality(docs, labels.limit(0)).collect()
     assert len(unknown) == docs.count() and all(r.kept and r.score is None for r in unknown)
     assert quality.score_quality(no_docs, labels).count() == 0
+
+
+def test_good_documents_are_kept_without_shuffling_texts(spark):
+    make = random.Random(5)
+    # Made up: every third text is junk, one of them under the id of a good one.
+    text = lambda i: " ".join(make.choices(["buy", "now", "free"] if i % 3 == 0 else ["river", "stone", "walks"], k=40))
+    rows = [(1 if i == 300 else i, text(i), None if i % 7 == 0 else "s", "en", 200) for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string, n_chars bigint")
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(2, 200)], "doc_id bigint, quality int")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(size, "-1")
+    try:
+        kept = quality.keep_good(texts, labels)
+        assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, kept.collect())) == sorted(str(r) for i, r in enumerate(texts.collect()) if i % 3)
+    finally:
+        spark.conf.unset(size)
