@@ -109,6 +109,24 @@ def test_warehouses_are_reused_until_an_input_changes(spark, sf0001):
     assert wb.stored_warehouse(spark, sf0001).root == wb.stored_warehouse(spark, sf0001).root
 
 
+def test_opening_renews_only_the_dates_whose_flights_changed(spark, sf0001):
+    inputs, root = small_inputs(spark, sf0001), new_run_dir(spark, "open_dates")
+    inputs.flights = Landed(spark, sf0001).flight_records.where("FlightDate < '2026-01-09'")
+    opened = lambda: wb.open_warehouse(spark, TableStore(spark, root), inputs)
+    assert opened()
+    path = TableStore(spark, root).current_path("fact_flights").removeprefix("file:")
+    files = lambda day: sorted(glob.glob(f"{path}/flight_date={day}/*.parquet"))
+    before = {day: files(day) for day in ("2026-01-01", "2026-01-02", "2026-01-03")}
+    # One date loses its flights, one has other delays, and one is new.
+    day = F.col("FlightDate")
+    old = inputs.flights.where(day != "2026-01-03").withColumn(
+        "DepDelay", F.when(day == "2026-01-02", F.col("DepDelay") + 1).otherwise(F.col("DepDelay")))
+    inputs.flights = old.unionByName(old.where(day == "2026-01-01").withColumn("FlightDate", F.lit(dt.date(2027, 2, 1))))
+    assert opened() and not opened()
+    assert files("2026-01-01") == before["2026-01-01"] and files("2026-01-02") != before["2026-01-02"]
+    same_tables(TableStore(spark, root), built(spark, inputs, "open_dates_full"))
+
+
 def test_a_null_key_row_that_leaves_its_date_leaves_no_row_behind(spark, sf0001):
     inputs = small_inputs(spark, sf0001)
     template = inputs.flights.where("Cancelled = 0 and DepDelay is not null").join(
